@@ -24,6 +24,7 @@ from ratings_lakehouse.config import (
     VALIDITY_MIN_PCT,
     RunParameters,
 )
+from ratings_lakehouse.errors import DataQualityError
 from ratings_lakehouse.functions import percent_half_up
 from ratings_lakehouse.operators.validate import valid_rating
 from ratings_lakehouse.plans.layers import LAYERS_CTE_SQL, layers_from_folder
@@ -41,12 +42,9 @@ METRIC_COLUMNS = COUNT_COLUMNS + QUALITY_COLUMNS
 GATE_SCHEMA = "check_order int, rule string, metric string, observed double, threshold double, passed boolean"
 
 
-class DataQualityError(Exception):
-    """A refresh broke one or more quality rules, or an input is missing."""
-
-
-def _one_pass(df: DataFrame, **aggs: Column) -> DataFrame:
-    return df.agg(*[c.alias(n) for n, c in aggs.items()])
+def _one_pass(df: DataFrame, keys: list[str], **aggs: Column) -> DataFrame:
+    cols = [c.alias(n) for n, c in aggs.items()]
+    return df.groupBy(*keys).agg(*cols) if keys else df.agg(*cols)
 
 
 def distinct_with_null(c: str) -> Column:
@@ -62,35 +60,47 @@ def run_metrics(
     silver: DataFrame,
     gold: DataFrame,
     as_of: dt.datetime,
+    keys: list[str] | None = None,
+    source_ratings_rows: int | None = None,
 ) -> DataFrame:
-    """One row of the ten run metrics, measured on the given tables."""
-    parts = {
-        "source_ratings": _one_pass(source_ratings, source_ratings_rows=F.count(F.lit(1))),
-        "source_movies": _one_pass(source_movies, source_movies_rows=F.count(F.lit(1))),
-        "bronze_ratings": _one_pass(
-            bronze_ratings,
+    """The ten run metrics measured on the given tables: one row, or one per ``keys``.
+
+    ``source_ratings_rows`` replaces the scan of the raw ratings when the count
+    was already observed while bronze was written.
+    """
+    keys = list(keys or [])
+    parts = [
+        _one_pass(source_movies, keys, source_movies_rows=F.count(F.lit(1))),
+        _one_pass(
+            bronze_ratings, keys,
             bronze_ratings_rows=F.count(F.lit(1)),
             _non_null=F.count("rating"),
             _valid=F.count_if(valid_rating("rating")),
             _latest_ingest=F.max("ingested_at"),
         ),
-        "bronze_movies": _one_pass(
-            bronze_movies,
+        _one_pass(
+            bronze_movies, keys,
             bronze_movies_rows=F.count(F.lit(1)),
             _distinct_keys=distinct_with_null("movie_id"),
         ),
-        "silver": _one_pass(silver, silver_rows=F.count(F.lit(1))),
-        "gold": _one_pass(gold, gold_rows=F.count(F.lit(1))),
-    }
-    union = None
-    for df in parts.values():
-        union = df if union is None else union.unionByName(df, allowMissingColumns=True)
-    row = union.agg(*[F.max(c).alias(c) for c in union.columns])
+        _one_pass(silver, keys, silver_rows=F.count(F.lit(1))),
+        _one_pass(gold, keys, gold_rows=F.count(F.lit(1))),
+    ]
+    if source_ratings_rows is None:
+        parts.insert(0, _one_pass(source_ratings, keys, source_ratings_rows=F.count(F.lit(1))))
+    union = parts[0]
+    for df in parts[1:]:
+        union = union.unionByName(df, allowMissingColumns=True)
+    values = [F.max(c).alias(c) for c in union.columns if c not in keys]
+    row = union.groupBy(*keys).agg(*values) if keys else union.agg(*values)
+    if source_ratings_rows is not None:
+        row = row.withColumn("source_ratings_rows", F.lit(source_ratings_rows))
     as_of_col = F.lit(as_of).cast("timestamp")
     freshness = F.round(
         (F.unix_seconds(as_of_col) - F.unix_seconds(F.col("_latest_ingest"))) / 3600.0, 6
     )
     return row.select(
+        *keys,
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in COUNT_COLUMNS],
         percent_half_up("_non_null", "bronze_ratings_rows").alias("dq_completeness_rating_pct"),
         percent_half_up("_distinct_keys", "bronze_movies_rows").alias("dq_uniqueness_movie_id_pct"),
@@ -99,7 +109,7 @@ def run_metrics(
     )
 
 
-def quality_gate_report(metrics: DataFrame) -> DataFrame:
+def quality_gate_report(metrics: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """The 21 checks of the gate on a metrics row, in order.
 
     1-10 every metric is reported (a NULL value still counts as reported);
@@ -107,7 +117,7 @@ def quality_gate_report(metrics: DataFrame) -> DataFrame:
     ratings; 18-21 completeness, uniqueness, validity and freshness against
     their inclusive thresholds. A NULL observed value fails.
     """
-    present = set(metrics.columns)
+    present = set(metrics.columns) - set(keys or [])
     checks: list[Column] = []
 
     def check(order: int, rule: str, metric: str, observed: Column, threshold: Column, passed: Column):
@@ -140,7 +150,7 @@ def quality_gate_report(metrics: DataFrame) -> DataFrame:
     ]:
         passed = metric(name) >= limit if at_least else metric(name) <= limit
         check(order, rule, name, metric(name), F.lit(limit), passed)
-    return metrics.select(F.inline(F.array(*checks)))
+    return metrics.select(*(keys or []), F.inline(F.array(*checks)))
 
 
 def failed_checks(report: DataFrame) -> list[str]:
