@@ -36,15 +36,21 @@ def typed_rating_columns() -> list[Column]:
 
 
 def type_rating_lines(
-    lines: DataFrame, run_ts: dt.datetime | Column, keep_lineage: bool = False
+    lines: DataFrame,
+    run_ts: dt.datetime | Column,
+    keep_lineage: bool = False,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Bronze ratings: every raw line typed and stamped, none dropped or deduplicated.
 
-    With ``keep_lineage`` the landed file and arrival time ride along.
+    With ``keep_lineage`` the landed file and arrival time ride along after
+    the bronze columns; ``carry`` names further columns kept in front.
     """
     extra = [F.col(c) for c in LINEAGE_COLUMNS] if keep_lineage else []
-    typed = lines.select(*typed_rating_columns(), *extra)
+    front = [F.col(c) for c in (carry or [])]
+    typed = lines.select(*front, *typed_rating_columns(), *extra)
     return typed.select(
+        *front,
         "user_id",
         "movie_id",
         "rating",
