@@ -5,6 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Hash values over which facts with a NULL key are spread before the join.
+SPREAD = 4096
 
 
 def enrich_left_join(
@@ -18,6 +22,23 @@ def enrich_left_join(
     ``spark.sql.autoBroadcastJoinThreshold`` (with AQE, measured at run time),
     and otherwise sort-merges, splitting a skewed key when AQE skew handling
     is on.
+
+    A fact with a NULL key can match nothing. NULL is one hash key, so a
+    shuffle would send all such facts to one task; instead they get a join
+    key flagged as unmatched and spread over many hash values, in the same
+    single scan of the facts.
     """
     keys, attributes = list(keys), list(attributes)
-    return facts.join(dimension.select(*keys, *attributes), on=keys, how="left")
+    has_key = None
+    for k in keys:
+        cond = F.col(k).isNotNull()
+        has_key = cond if has_key is None else has_key & cond
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(SPREAD))
+    fact_key = F.when(has_key, F.struct(F.lit(False).alias("unmatched"), *[F.col(k) for k in keys])).otherwise(
+        F.struct(F.lit(True).alias("unmatched"),
+                 *[spread.cast(facts.schema[k].dataType).alias(k) for k in keys])
+    )
+    dim_key = F.struct(F.lit(False).alias("unmatched"), *[F.col(k) for k in keys])
+    dim = dimension.select(dim_key.alias("_join_key"), *attributes)
+    joined = facts.withColumn("_join_key", fact_key).join(dim, on="_join_key", how="left")
+    return joined.select(*keys, *[c for c in facts.columns if c not in keys], *attributes)

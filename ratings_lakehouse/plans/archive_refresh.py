@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratings_lakehouse.config import RunParameters
+from ratings_lakehouse.errors import DataQualityError
 from ratings_lakehouse.functions import utc_date_of_epoch
 from ratings_lakehouse.operators.aggregate import GOLD_KEYS, daily_state, finalize_state
 from ratings_lakehouse.operators.dedup import keep_smallest_per_key
@@ -110,6 +111,25 @@ def archive_refresh(
     return outcome.select(*RESULT_COLUMNS)
 
 
+def require_members(archives: DataFrame) -> None:
+    """Raise DataQualityError naming the first missing member of any archive given.
+
+    One small row per archive reaches the driver.
+    """
+    missing = zips.member_check(archives).where(F.col("missing_member").isNotNull()).select(
+        "path", "missing_member").orderBy("path").collect()
+    if missing:
+        raise DataQualityError(
+            "archives lack members: " + "; ".join(f"{r.path} lacks {r.missing_member}" for r in missing)
+        )
+
+
+def refresh_drop(spark: SparkSession, archive: DataFrame, root: str, params: RunParameters | None = None) -> DataFrame:
+    """Refresh one drop (or a set that must all be complete): a missing member fails it by name."""
+    require_members(archive)
+    return archive_refresh(spark, archive, root, params)
+
+
 def archive_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     from ratings_lakehouse.sources import tables
     from ratings_lakehouse.workspace import new_job_dir

@@ -22,7 +22,6 @@ from ratings_lakehouse.config import (
     RunParameters,
 )
 from ratings_lakehouse.functions import (
-    MICRO,
     is_blank,
     percent_half_up,
     rating_from_text,
@@ -37,12 +36,6 @@ from ratings_lakehouse.plans.metrics import distinct_with_null
 from ratings_lakehouse.sources import tables
 
 
-def _typed_lines(lines: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
-    return typing_ops.type_rating_lines(
-        lines, run_ts or RunParameters().run_ts, keep_lineage=True
-    )
-
-
 # ---------------------------------------------------------------- catalogue keys
 
 def source_key_uniqueness(movie_lines: DataFrame) -> DataFrame:
@@ -313,8 +306,26 @@ def movie_key_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
     return movie_key_conflicts(tables.movie_lines(spark, folder))
 
 
+def write_quarantine(rejects: DataFrame, path: str) -> DataFrame:
+    """Replace the quarantine table at ``path`` with ``rejects`` and read it back."""
+    from ratings_lakehouse.sources.parquet import overwrite_parquet, read_parquet
+
+    overwrite_parquet(rejects, path)
+    return read_parquet(spark_of(rejects), path, rejects.schema)
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 def rating_cast_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_cast_rejects(tables.rating_lines(spark, folder))
+    """Rejected raw lines, written to a quarantine table and read back from it."""
+    import os
+
+    from ratings_lakehouse.workspace import new_job_dir
+
+    path = os.path.join(new_job_dir(spark, "quarantine"), "rating_cast_rejects")
+    return write_quarantine(rating_cast_rejects(tables.rating_lines(spark, folder)), path)
 
 
 def movie_cast_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +333,16 @@ def movie_cast_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_ratings(layers_from_folder(spark, folder)["bronze_ratings"])
+    """Silver and its quarantine written side by side; the quarantine read back."""
+    import os
+
+    from ratings_lakehouse.sources.parquet import overwrite_parquet
+    from ratings_lakehouse.workspace import new_job_dir
+
+    root = os.path.join(new_job_dir(spark, "rejected_ratings"), "silver")
+    built = layers_from_folder(spark, folder)
+    overwrite_parquet(built["silver"], os.path.join(root, "ratings_enriched"))
+    return write_quarantine(rejected_ratings(built["bronze_ratings"]), os.path.join(root, "rejected_ratings"))
 
 
 def rating_value_profile_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,8 @@ PUBLISHED_FOLDERS = {
     "gold_movie_daily_metrics": "gold/movie_daily_metrics",
 }
 LAYER_ORDER = list(PUBLISHED_FOLDERS)
+# Bronze rating rows that silver drops, published beside silver with their reason.
+QUARANTINE_FOLDER = "silver/rejected_ratings"
 
 _TYPES = {
     "bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType(),
@@ -161,6 +163,12 @@ def full_refresh(
         silver = layer_ops.silver_enriched(stored("bronze_ratings"), stored("bronze_movies"))
         _stage(silver, staged("silver_ratings_enriched"), "silver", stop_at)
 
+    # 3b. the rows silver drops, quarantined beside it
+    if not _complete(spark, staged("rejected_ratings")):
+        from ratings_lakehouse.plans.profiles import rejected_ratings
+
+        _stage(rejected_ratings(stored("bronze_ratings")), staged("rejected_ratings"), "rejected", stop_at)
+
     # 4. gold from stored silver
     if not _complete(spark, staged("gold_movie_daily_metrics")):
         gold = layer_ops.gold_daily_metrics(stored("silver_ratings_enriched"))
@@ -185,6 +193,8 @@ def full_refresh(
             overwrite_parquet(tables[layer], published_path(root, layer))
             if stop_at == f"publish:{layer}":
                 raise RefreshStopped(f"stopped after publishing {layer}")
+        overwrite_parquet(spark.read.parquet(staged("rejected_ratings")),
+                          os.path.join(root, QUARANTINE_FOLDER))
 
     # 7. one audit row per run_id
     if run_id is not None:

@@ -285,3 +285,15 @@ def test_archive_refresh_per_drop(spark, scratch_dir):
         None, 14, 6, 10, 7)
     assert a.gate_passed is False
     assert b.missing_member == "movies.csv" and b.source_ratings_rows is None and b.gate_passed is False
+
+
+def test_drop_missing_a_member_fails_by_name(spark, scratch_dir):
+    from ratings_lakehouse.plans.archive_refresh import refresh_drop
+
+    archive = spark.createDataFrame(
+        [("file:/drops/drop-c.zip", dt.datetime(2024, 2, 1), 0, _zip({"drop-c/ratings.csv": RATINGS_CSV}))],
+        "path string, modificationTime timestamp, length bigint, content binary",
+    )
+    with pytest.raises(DataQualityError, match="drop-c.zip lacks movies.csv"):
+        refresh_drop(spark, archive, os.path.join(scratch_dir, "drop"), PARAMS)
+    assert not os.path.exists(os.path.join(scratch_dir, "drop"))
