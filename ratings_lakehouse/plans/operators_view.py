@@ -126,7 +126,7 @@ def dedup_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
     return _layers(spark, folder)["bronze_movies"].select("movie_id", "title", "genres")
 
 
-def contract_conform(df: DataFrame, layer: str) -> DataFrame:
+def conform_to_layer(df: DataFrame, layer: str) -> DataFrame:
     """``df`` with the declared columns of ``layer``, in order and type.
 
     Names are checked first: a missing column is an error, never a NULL fill.
@@ -138,8 +138,8 @@ def contract_conform(df: DataFrame, layer: str) -> DataFrame:
     return df.select(*[F.col(n) for n, _ in declared]).to(LAYER_SCHEMAS[layer])
 
 
-def contract_conform_job(spark: SparkSession, folder: str) -> DataFrame:
-    return contract_conform(_layers(spark, folder)["silver"], "silver_ratings_enriched")
+def conform_to_layer_job(spark: SparkSession, folder: str) -> DataFrame:
+    return conform_to_layer(_layers(spark, folder)["silver"], "silver_ratings_enriched")
 
 
 # ---------------------------------------------------------------- aggregate parts
@@ -277,7 +277,7 @@ ENRICH_LEFT_JOIN_SQL = _TYPED + """
 SELECT r.movie_id, r.user_id, r.rating, r.rating_ts, r.rated_at, r.ingested_at, m.title, m.genres
 FROM bronze_ratings r LEFT JOIN bronze_movies m ON r.movie_id = m.movie_id
 """
-CONTRACT_CONFORM_SQL = _TYPED + "SELECT * FROM silver"
+CONFORM_TO_LAYER_SQL = _TYPED + "SELECT * FROM silver"
 DAILY_COUNT_SQL = _TYPED + "SELECT rating_date, movie_id, title, ratings_count FROM gold"
 DAILY_AVG_SQL = _TYPED + "SELECT rating_date, movie_id, title, avg_rating FROM gold"
 DAILY_MIN_MAX_SQL = _TYPED + "SELECT rating_date, movie_id, title, min_rating, max_rating FROM gold"

@@ -27,4 +27,4 @@ def test_conform_refuses_missing_columns(spark):
 
     df = spark.createDataFrame([(1,)], "movie_id bigint")
     with pytest.raises(DataQualityError, match="title"):
-        ov.contract_conform(df, "bronze_movies")
+        ov.conform_to_layer(df, "bronze_movies")
