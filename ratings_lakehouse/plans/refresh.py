@@ -259,8 +259,26 @@ def full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     return outcome.as_dataframe(spark)
 
 
+def staged_row_counts(spark: SparkSession, staging: str) -> DataFrame:
+    """(table_name, row_count) of the four staged tables of a run."""
+    parts = [
+        read_parquet(spark, os.path.join(staging, layer), LAYER_SCHEMAS[layer])
+        .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(layer).alias("table_name"), "row_count")
+        for layer in LAYER_ORDER
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def refresh_restart_job(spark: SparkSession, folder: str) -> DataFrame:
-    """A refresh stopped while writing silver, then started again; published row counts."""
+    """A refresh stopped while writing silver, then started again.
+
+    Returns the row counts of the published tables; when the gate fails
+    nothing is published, and the counts are those of the staged tables the
+    run kept back.
+    """
     from ratings_lakehouse.workspace import new_job_dir
 
     ratings, movies = _raw(spark, folder)
@@ -269,8 +287,10 @@ def refresh_restart_job(spark: SparkSession, folder: str) -> DataFrame:
         full_refresh(spark, ratings, movies, root, run_id="restart", stop_at="during:silver")
     except RefreshStopped:
         pass
-    full_refresh(spark, ratings, movies, root, run_id="restart", raise_on_failure=True)
-    return published_row_counts(spark, root)
+    outcome = full_refresh(spark, ratings, movies, root, run_id="restart")
+    if outcome.passed:
+        return published_row_counts(spark, root)
+    return staged_row_counts(spark, outcome.staging)
 
 
 def layer_schema_check_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,3 +302,31 @@ def layer_schema_check_job(spark: SparkSession, folder: str) -> DataFrame:
     outcome = full_refresh(spark, ratings, movies, new_job_dir(spark, "layer_schema_check"))
     produced = {layer: spark.read.parquet(os.path.join(outcome.staging, layer)) for layer in LAYER_ORDER}
     return layer_schema_check(spark, produced)
+
+
+# DuckDB statements of the refresh outcome and the published row counts, with
+# the default load and check times, over views named rating_lines and movie_lines.
+def _outcome_sql() -> str:
+    from ratings_lakehouse.plans.metrics import DQ_GATE_SQL, RUN_METRICS_SQL
+
+    return (
+        "SELECT m.*, (SELECT bool_and(passed) FROM (" + DQ_GATE_SQL + ") g) AS gate_passed FROM ("
+        + RUN_METRICS_SQL + ") m"
+    )
+
+
+FULL_REFRESH_SQL = _outcome_sql()
+
+
+def _counts_sql() -> str:
+    from ratings_lakehouse.plans.metrics import RUN_METRICS_SQL
+
+    return (
+        "SELECT table_name, row_count FROM (" + RUN_METRICS_SQL + ") m, LATERAL (VALUES "
+        "('bronze_ratings', m.bronze_ratings_rows), ('bronze_movies', m.bronze_movies_rows), "
+        "('silver_ratings_enriched', m.silver_rows), ('gold_movie_daily_metrics', m.gold_rows)) "
+        "AS v(table_name, row_count)"
+    )
+
+
+REFRESH_RESTART_SQL = _counts_sql()

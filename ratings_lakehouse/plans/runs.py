@@ -124,3 +124,21 @@ def read_audit(spark: SparkSession, path: str) -> DataFrame:
 
 def trigger_context_resolve_job(spark: SparkSession, folder: str) -> DataFrame:
     return trigger_context_resolve(tables.trigger_events(spark, folder))
+
+
+# DuckDB statement of the resolved trigger contexts, over a view named trigger_events.
+TRIGGER_CONTEXT_RESOLVE_SQL = r"""
+SELECT run_id,
+       CASE WHEN dag_id IS NOT NULL THEN 'airflow' ELSE coalesce(trigger_source, 'local-trigger') END
+         AS trigger_source,
+       scheduled_at,
+       CASE WHEN regexp_full_match(trim(scheduled_at),
+                 '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?')
+            THEN timezone('UTC', TRY_CAST(
+                   CASE WHEN regexp_full_match(trim(scheduled_at), '.*(Z|[+-]\d{2}:\d{2})')
+                        THEN trim(scheduled_at) ELSE trim(scheduled_at) || '+00:00' END AS TIMESTAMPTZ))
+       END AS scheduled_utc,
+       dag_id, ratings_path, movies_path
+FROM (SELECT DISTINCT run_id, trigger_source, scheduled_at, dag_id, ratings_path, movies_path
+      FROM trigger_events) t
+"""
