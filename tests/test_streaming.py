@@ -65,3 +65,33 @@ def test_gold_stream_restart_equals_batch(spark, data_dir, scratch_dir):
     jobs.run_to_end(jobs.start_gold_daily(spark, jobs.landed_stream(spark, landing, "*.parquet", 2), movies, root))
     folder = f"{data_dir}/sf0.001"
     assert_same_rows(jobs.read_gold_state(spark, root), folder, jobs.STREAMING_GOLD_DAILY_SQL)
+
+
+def test_late_table_and_counted_lines_make_up_all_lines(spark, data_dir, scratch_dir):
+    from tests.oracle import duckdb_rows
+
+    folder = f"{data_dir}/sf0.001"
+    root = os.path.join(scratch_dir, "wm")
+    jobs.run_to_end(jobs.start_gold_watermarked(spark, jobs.table_stream(spark, folder),
+                                                tables.movie_lines(spark, folder), root))
+    late = spark.read.parquet(os.path.join(root, "late_ratings"))
+    [(want_late,)] = duckdb_rows(folder, """
+        SELECT count(*) FROM rating_lines
+        WHERE regexp_full_match(trim("timestamp", ' '), '[+-]?[0-9]+')
+          AND epoch_us(landed_at) > (CAST(floor(CAST(trim("timestamp", ' ') AS BIGINT) / 86400) AS BIGINT) + 1)
+                                    * 86400000000 + 48 * 3600000000""")
+    assert late.count() == want_late > 0
+    assert {"user_id", "movie_id", "rating", "rating_ts", "rated_at", "landed_at"} <= set(late.columns)
+
+
+def test_dedup_survives_restart(spark, data_dir, scratch_dir):
+    landing, _ = _landing(spark, data_dir, scratch_dir)
+    root = os.path.join(scratch_dir, "dedup")
+    q = jobs.start_dedup(spark, jobs.landed_stream(spark, landing, "*.parquet", max_files=1), root)
+    while q.lastProgress is None:
+        q.awaitTermination(0.2)
+    q.stop()
+    jobs.run_to_end(jobs.start_dedup(spark, jobs.landed_stream(spark, landing, "*.parquet", max_files=1), root))
+    folder = f"{data_dir}/sf0.001"
+    got = jobs.read_replaced(spark, root, "lines", [*jobs.RAW_KEYS, "source_file", "landed_at"])
+    assert_same_rows(got, folder, jobs.STREAMING_DEDUP_LINES_SQL)
