@@ -168,7 +168,8 @@ def upsert_partitions(
             rows = old.unionByName(batch)
         else:
             rows = batch
-        overwrite_parquet(merge(rows), staged_path, partition_by=[partition_col])
+        merged = merge(rows).repartition(partition_col)
+        overwrite_parquet(merged, staged_path, partition_by=[partition_col])
         overwrite_parquet(spark.createDataFrame([(run_no,)], "run_no int"), marker)
     staged = spark.read.schema(batch.schema).parquet(staged_path).select(*batch.columns)
     (

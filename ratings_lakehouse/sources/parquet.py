@@ -35,8 +35,10 @@ def publish_by_day(gold: DataFrame, path: str) -> None:
     """Write gold with one folder per rating_date (NULL days in their own folder).
 
     Overwriting replaces every partition, days that no longer have rows included.
+    Rows are first gathered by day, so each day is written as one file rather
+    than one file per task per day.
     """
-    overwrite_parquet(gold, path, partition_by=["rating_date"])
+    overwrite_parquet(gold.repartition("rating_date"), path, partition_by=["rating_date"])
 
 
 def read_days(

@@ -34,6 +34,7 @@ from ratings_lakehouse.plans import layers as layer_ops
 from ratings_lakehouse.plans.incremental import upsert_partitions
 from ratings_lakehouse.sources import tables
 from ratings_lakehouse.sources.presence import path_present
+from ratings_lakehouse.workspace import cluster_parallelism, shuffle_partitions
 
 RAW_KEYS = ["userId", "movieId", "rating", "timestamp"]
 
@@ -54,6 +55,22 @@ def table_stream(spark: SparkSession, folder: str, max_files: int | None = None)
     return landed_stream(spark, folder, f"{tables.RATING_LINES}.parquet", max_files)
 
 
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions, the caller's setting restored after.
+
+    A streaming query takes its state partition count from
+    ``spark.sql.shuffle.partitions`` when it first starts, keeps it in its
+    checkpoint, and runs on a copy of the session made at start, so the
+    setting is changed only around ``start()``.
+    """
+    return shuffle_partitions(spark, n)
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per task slot of the cluster."""
+    return cluster_parallelism(spark)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure."""
     query.awaitTermination()
@@ -116,7 +133,9 @@ def streaming_bronze_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dedup
 
-def start_dedup(spark: SparkSession, stream: DataFrame, root: str) -> StreamingQuery:
+def start_dedup(
+    spark: SparkSession, stream: DataFrame, root: str, partitions: int | None = None
+) -> StreamingQuery:
     """Keep the first arrival of every distinct raw line (earliest landed_at, then file).
 
     The earliest copy per line is a streaming min aggregate; its state in the
@@ -128,19 +147,21 @@ def start_dedup(spark: SparkSession, stream: DataFrame, root: str) -> StreamingQ
     def bucket() -> Column:
         return F.pmod(F.xxhash64(*RAW_KEYS), F.lit(16)).cast("int")
 
-    return (
+    writer = (
         out.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(root, "_checkpoints", "dedup"))
         .foreachBatch(_replace_groups(spark, root, "lines", RAW_KEYS, bucket))
-        .trigger(availableNow=True).start()
+        .trigger(availableNow=True)
     )
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def streaming_dedup_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     from ratings_lakehouse.workspace import new_job_dir
 
     root = new_job_dir(spark, "streaming_dedup")
-    run_to_end(start_dedup(spark, table_stream(spark, folder), root))
+    run_to_end(start_dedup(spark, table_stream(spark, folder), root, default_state_partitions(spark)))
     return read_replaced(spark, root, "lines", [*RAW_KEYS, "source_file", "landed_at"])
 
 
@@ -164,16 +185,20 @@ def _gold_state_stream(silver: DataFrame) -> DataFrame:
     )
 
 
-def start_gold_daily(spark: SparkSession, stream: DataFrame, movies: DataFrame, root: str) -> StreamingQuery:
+def start_gold_daily(
+    spark: SparkSession, stream: DataFrame, movies: DataFrame, root: str, partitions: int | None = None
+) -> StreamingQuery:
     """Daily movie metrics maintained from the stream; every line counts, however late."""
     state = _gold_state_stream(silver_stream(stream, movies))
-    return (
+    writer = (
         state.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(root, "_checkpoints", "gold"))
         .foreachBatch(_replace_groups(spark, root, "gold_state", GOLD_KEYS,
                                       lambda: month_start("rating_date")))
-        .trigger(availableNow=True).start()
+        .trigger(availableNow=True)
     )
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_gold_state(spark: SparkSession, root: str, table: str = "gold_state") -> DataFrame:
@@ -186,7 +211,8 @@ def streaming_gold_daily_job(spark: SparkSession, folder: str) -> DataFrame:
     from ratings_lakehouse.workspace import new_job_dir
 
     root = new_job_dir(spark, "streaming_gold")
-    run_to_end(start_gold_daily(spark, table_stream(spark, folder), tables.movie_lines(spark, folder), root))
+    run_to_end(start_gold_daily(spark, table_stream(spark, folder), tables.movie_lines(spark, folder), root,
+                                default_state_partitions(spark)))
     return read_gold_state(spark, root)
 
 
@@ -252,7 +278,9 @@ def streaming_gold_watermarked_job(spark: SparkSession, folder: str) -> DataFram
 
 # ---------------------------------------------------------------- hourly counts
 
-def start_hourly_counts(spark: SparkSession, stream: DataFrame, root: str) -> StreamingQuery:
+def start_hourly_counts(
+    spark: SparkSession, stream: DataFrame, root: str, partitions: int | None = None
+) -> StreamingQuery:
     """Rating count and average per movie and UTC clock hour of the rating; late lines count."""
     typed = type_rating_lines(stream, F.current_timestamp())
     counted = typed.where(F.col("movie_id").isNotNull() & F.col("rating_ts").isNotNull() & valid_rating("rating"))
@@ -261,15 +289,17 @@ def start_hourly_counts(spark: SparkSession, stream: DataFrame, root: str) -> St
         F.count(F.lit(1)).alias("ratings_count"), F.sum(to_micro("rating")).alias("rating_micro_sum")
     )
     keys = ["window_start", "movie_id"]
-    return (
+    writer = (
         per_hour.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(root, "_checkpoints", "hourly"))
         .foreachBatch(_replace_groups(
             spark, root, "hourly", keys,
             lambda: month_start(F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int"))),
         ))
-        .trigger(availableNow=True).start()
+        .trigger(availableNow=True)
     )
+    with state_partitions(spark, partitions):
+        return writer.start()
 
 
 def read_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -284,7 +314,7 @@ def streaming_hourly_movie_counts_job(spark: SparkSession, folder: str) -> DataF
     from ratings_lakehouse.workspace import new_job_dir
 
     root = new_job_dir(spark, "streaming_hourly")
-    run_to_end(start_hourly_counts(spark, table_stream(spark, folder), root))
+    run_to_end(start_hourly_counts(spark, table_stream(spark, folder), root, default_state_partitions(spark)))
     return read_hourly(spark, root)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +46,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "ratings-lakehouse", job, uuid.uuid4().hex)
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    Used where a job knows its own right partition count better than the
+    session default: iterative solvers over small tables, and stateful
+    streaming queries, which fix their state partition count when they
+    first start and then run on a copy of the session.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def cluster_parallelism(spark: SparkSession) -> int:
+    """The number of task slots the cluster offers (at least 1)."""
+    return max(1, spark.sparkContext.defaultParallelism)
