@@ -64,9 +64,10 @@ def ingest_stamp_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_cast_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw texts beside their typed values."""
+    """Raw texts beside their typed values (the typed rating as rating_value)."""
     lines = tables.rating_lines(spark, folder)
-    return lines.select("userId", "movieId", "rating", "timestamp", *typed_rating_columns())
+    return lines.select("userId", "movieId", "rating", "timestamp", *typed_rating_columns()[:2],
+                        typed_rating_columns()[2].alias("rating_value"), typed_rating_columns()[3])
 
 
 def epoch_to_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
