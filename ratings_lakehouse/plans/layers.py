@@ -13,7 +13,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratings_lakehouse.config import RunParameters
 from ratings_lakehouse.functions import utc_date_of_epoch, zoned_date_of_epoch

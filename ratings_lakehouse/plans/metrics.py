@@ -39,7 +39,6 @@ QUALITY_COLUMNS = [
 ]
 METRIC_COLUMNS = COUNT_COLUMNS + QUALITY_COLUMNS
 
-GATE_SCHEMA = "check_order int, rule string, metric string, observed double, threshold double, passed boolean"
 
 
 def _one_pass(df: DataFrame, keys: list[str], **aggs: Column) -> DataFrame:

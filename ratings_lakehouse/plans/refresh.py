@@ -196,14 +196,13 @@ def full_refresh(
         overwrite_parquet(spark.read.parquet(staged("rejected_ratings")),
                           os.path.join(root, QUARANTINE_FOLDER))
 
-    # 7. one audit row per run_id
-    if run_id is not None:
-        if triggers is None:
-            triggers = spark.createDataFrame([], "run_id string, trigger_source string, "
-                                             "scheduled_at string, dag_id string, "
-                                             "ratings_path string, movies_path string")
-        append_audit(audit_rows(run_context(triggers, run_id), params.run_ts, metrics_row),
-                     os.path.join(root, "_audit"))
+    # 7. one audit row per run_id (a run without an id is named by its load time)
+    if triggers is None:
+        triggers = spark.createDataFrame([], "run_id string, trigger_source string, "
+                                         "scheduled_at string, dag_id string, "
+                                         "ratings_path string, movies_path string")
+    append_audit(audit_rows(run_context(triggers, run_id or run_key(params, None)), params.run_ts,
+                            metrics_row), os.path.join(root, "_audit"))
 
     outcome = RefreshOutcome(metrics, report, passed, staging, root)
     if not passed and raise_on_failure:
