@@ -147,32 +147,56 @@ def rating_burst_days(gold: DataFrame, min_count: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- silver-based
 
+def _distinct_per(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Distinct non-NULL ``value`` per ``key``: deduplicated pairs, then counted."""
+    pairs = rows.select(key, value).where(F.col(value).isNotNull()).distinct()
+    return pairs.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
 def movie_all_time_summary(silver: DataFrame) -> DataFrame:
-    """Lifetime figures per movie, averaged over all of its ratings."""
-    return silver.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
+    """Lifetime figures per movie, averaged over all of its ratings.
+
+    Two distinct counts are computed as two plain aggregations (per movie and
+    day, and distinct movie-user pairs) joined on the movie, instead of one
+    aggregation that copies every rating once per distinct count.
+    """
+    rated = silver.where(F.col("movie_id").isNotNull())
+    per_day = rated.groupBy("movie_id", "rating_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(to_micro("rating")).alias("s"), F.max("title").alias("title")
+    )
+    per_movie = per_day.groupBy("movie_id").agg(
         F.max("title").alias("title"),
-        F.count(F.lit(1)).alias("ratings_count"),
-        F.count_distinct("user_id").alias("users"),
-        F.sum(to_micro("rating")).alias("_s"),
+        F.sum("n").cast("long").alias("ratings_count"),
+        F.sum("s").alias("_s"),
         F.min("rating_date").alias("first_rating_date"),
         F.max("rating_date").alias("last_rating_date"),
-        F.count_distinct("rating_date").alias("rated_days"),
-    ).select(
-        "movie_id", "title", "ratings_count", "users",
+        F.count("rating_date").alias("rated_days"),
+    )
+    users = _distinct_per(rated, "movie_id", "user_id", "users")
+    return per_movie.join(users, "movie_id", "left").select(
+        "movie_id", "title", "ratings_count", F.coalesce("users", F.lit(0)).cast("long").alias("users"),
         mean_half_up("_s", "ratings_count").alias("avg_rating"),
         "first_rating_date", "last_rating_date", "rated_days",
     )
 
 
 def daily_totals(silver: DataFrame) -> DataFrame:
-    """Platform activity per day: ratings, distinct movies and users, average rating."""
-    return silver.groupBy("rating_date").agg(
-        F.count(F.lit(1)).alias("ratings_count"),
-        F.count_distinct("movie_id").alias("movies"),
-        F.count_distinct("user_id").alias("users"),
-        F.sum(to_micro("rating")).alias("_s"),
-    ).select(
-        "rating_date", "ratings_count", "movies", "users",
+    """Platform activity per day: ratings, distinct movies and users, average rating.
+
+    The NULL day is one group; its rows are joined NULL-safely.
+    """
+    per_movie = silver.groupBy("rating_date", "movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(to_micro("rating")).alias("s")
+    )
+    per_day = per_movie.groupBy("rating_date").agg(
+        F.sum("n").cast("long").alias("ratings_count"),
+        F.count("movie_id").alias("movies"),
+        F.sum("s").alias("_s"),
+    )
+    users = _distinct_per(silver, "rating_date", "user_id", "users").withColumnRenamed("rating_date", "_day")
+    joined = per_day.join(users, per_day["rating_date"].eqNullSafe(users["_day"]), "left")
+    return joined.select(
+        "rating_date", "ratings_count", "movies", F.coalesce("users", F.lit(0)).cast("long").alias("users"),
         mean_half_up("_s", "ratings_count").alias("avg_rating"),
     )
 
