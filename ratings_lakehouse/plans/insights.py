@@ -384,7 +384,10 @@ def new_movie_debuts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trending_movies_job(spark: SparkSession, folder: str) -> DataFrame:
-    return trending_movies(_silver(spark, folder))
+    """Trends as of the latest rated day in the data (one scalar from Spark)."""
+    silver = _silver(spark, folder)
+    latest = silver.agg(F.max("rating_date")).first()[0]
+    return trending_movies(silver, latest or DEFAULT_TREND_DATE)
 
 
 def genre_daily_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,11 +533,12 @@ FROM f WHERE rating_date = first_day GROUP BY rating_date
 """
 
 TRENDING_MOVIES_SQL = LAYERS_CTE_SQL + """,
+d AS (SELECT max(rating_date) AS a FROM silver),
 t AS (SELECT movie_id, max(title) AS title,
-             count(CASE WHEN rating_date >= DATE '2024-12-25' THEN 1 END) AS recent_ratings,
-             count(CASE WHEN rating_date <= DATE '2024-12-24' THEN 1 END) AS baseline_ratings
-      FROM silver
-      WHERE movie_id IS NOT NULL AND rating_date BETWEEN DATE '2024-11-27' AND DATE '2024-12-31'
+             count(CASE WHEN rating_date >= d.a - 6 THEN 1 END) AS recent_ratings,
+             count(CASE WHEN rating_date <= d.a - 7 THEN 1 END) AS baseline_ratings
+      FROM silver, d
+      WHERE movie_id IS NOT NULL AND rating_date BETWEEN d.a - 34 AND d.a
       GROUP BY movie_id)
 SELECT movie_id, title, recent_ratings, baseline_ratings,
        CASE WHEN baseline_ratings > 0
