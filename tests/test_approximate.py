@@ -102,3 +102,5 @@ def test_sampled_totals_seeded_and_close(spark, data_dir):
         if exact[m] * 0.01 >= 1000:
             assert abs(est - exact[m]) <= 0.1 * exact[m]
     assert set(a) <= set(exact)
+    # About 6,500 sampled rows over all months: the total is within a few percent.
+    assert abs(sum(a.values()) - sum(exact.values())) <= 0.1 * sum(exact.values())
