@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratings_lakehouse.llm import decontaminate, mixing, sharding, simhash, toxicity
+from ratings_lakehouse.llm import cover_tree, decontaminate, mixing, personal_data, sharding, simhash, suffix_tree, token_files, toxicity
 from ratings_lakehouse.sources.tables import read_table
+from ratings_lakehouse.workspace import new_job_dir
 
 #: Scores from here on call a text toxic.
 TOXIC_FROM = 0.3
 
 
 def _fold(folds: int) -> Column:
-    """A fixed fold number of each doc_id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    """A fixed fold number of each doc_id; -1 without one."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(-1))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,3 +49,39 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark passages in each document: doc_id, n_words, n_hit, n_items, items_sha256 of the comma-joined item ids, contaminated."""
     hits = decontaminate.benchmark_hits(spark, read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
     return hits.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), "contaminated")
+
+
+def token_files_digest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode all documents into token files and describe each from what the files hold: doc_id, start, n_tokens, ids_crc32."""
+    tokenizer, folder = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), new_job_dir(spark, "token-files")
+    token_files.write_tokens(spark, read_table(spark, sf_dir, "documents"), folder, tokenizer=tokenizer, end_id=2)
+    return token_files.read_documents(spark, folder, tokenizer=tokenizer)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of each document by a model that has read nine folds of ten.
+
+    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (by
+    word frequency alone) and score.
+    """
+    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", _fold(10) == 0)
+    tree = suffix_tree.train(spark, docs.where(~F.col("held_out")))
+    found = suffix_tree.scores(spark, docs, tree, "doc_id", "held_out")
+    return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tree.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each document: doc_id, counts of emails, IP addresses, cards and phones, and where all spans lie.
+
+    base_sha256 is the digest of the spans that have a fixed form, written like
+    spans: kind:start:end in order of start, comma-joined.
+    """
+    found = personal_data.find_spans(spark, read_table(spark, sf_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and groups of all embeddings within cosine 0.9: vec_id, n_links, component_id, kept."""
+    return cover_tree.near_vectors(spark, read_table(spark, sf_dir, "embeddings"))
