@@ -18,7 +18,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from ratings_lakehouse.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, RunParameters
+from ratings_lakehouse.config import RunParameters
 from ratings_lakehouse.errors import DataQualityError
 
 
@@ -39,10 +39,11 @@ def main(argv: list[str] | None = None) -> int:
     drops_p.add_argument("drops_folder")
     drops_p.add_argument("publish_root")
     for p in (refresh_p, drops_p):
-        p.add_argument("--run-ts", type=_instant, default=DEFAULT_RUN_TS)
-        p.add_argument("--as-of", type=_instant, default=DEFAULT_AS_OF)
+        p.add_argument("--run-ts", type=_instant, help="load time; now if left out")
+        p.add_argument("--as-of", type=_instant, help="time of the checks; now if left out")
     args = parser.parse_args(argv)
-    params = RunParameters(args.run_ts, args.as_of)
+    now = dt.datetime.now(dt.timezone.utc)
+    params = RunParameters(args.run_ts or now, args.as_of or now)
     spark = SparkSession.builder.appName("ratings-lakehouse").getOrCreate()
 
     if args.command == "refresh":

@@ -12,20 +12,27 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 MICROS_PER_DAY = 86400 * 1_000_000
+# Seconds from the epoch that a timestamp can hold, in either direction.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_range(epoch_seconds: Column) -> Column:
+    """The epoch, or NULL where no timestamp can hold it."""
+    return F.when(epoch_seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), epoch_seconds)
+
+
 def epoch_to_timestamp(epoch_seconds: str | Column) -> Column:
-    """The instant ``epoch_seconds`` after 1970-01-01 00:00:00 UTC."""
-    return F.timestamp_seconds(_col(epoch_seconds))
+    """The instant ``epoch_seconds`` after 1970-01-01 00:00:00 UTC; NULL beyond what a timestamp holds."""
+    return F.timestamp_seconds(_in_range(_col(epoch_seconds)))
 
 
 def utc_date_of_epoch(epoch_seconds: str | Column) -> Column:
-    """UTC calendar day of an epoch in seconds; NULL stays NULL."""
-    days = F.floor(_col(epoch_seconds) / SECONDS_PER_DAY).cast("int")
+    """UTC calendar day of an epoch in seconds; NULL for NULL and beyond what a timestamp holds."""
+    days = F.floor(_in_range(_col(epoch_seconds)) / SECONDS_PER_DAY).cast("int")
     return F.date_from_unix_date(days)
 
 

@@ -33,7 +33,8 @@ def enrich_left_join(
     for k in keys:
         cond = F.col(k).isNotNull()
         has_key = cond if has_key is None else has_key & cond
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(SPREAD))
+    others = [c for c in facts.columns if c not in keys] or keys
+    spread = F.pmod(F.xxhash64(others[0]), F.lit(SPREAD))  # one column, so that the rest can be pruned
     fact_key = F.when(has_key, F.struct(F.lit(False).alias("unmatched"), *[F.col(k) for k in keys])).otherwise(
         F.struct(F.lit(True).alias("unmatched"),
                  *[spread.cast(facts.schema[k].dataType).alias(k) for k in keys])

@@ -19,6 +19,7 @@ two attempts, and a repeated run gives the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import re
 from dataclasses import dataclass
@@ -94,6 +95,15 @@ def run_key(params: RunParameters, run_id: str | None) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", f"{run_id or 'run'}-{stamp}")
 
 
+def _fingerprint(*inputs: DataFrame) -> str:
+    """A number that changes with any row of the inputs, whatever their order."""
+    sums = []
+    for df in inputs:
+        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first()
+        sums += [str(row[0]), str(row[1] or 0)]
+    return hashlib.sha256("/".join(sums).encode()).hexdigest()[:16]
+
+
 def published_path(root: str, layer: str) -> str:
     return os.path.join(root, PUBLISHED_FOLDERS[layer])
 
@@ -140,7 +150,9 @@ def full_refresh(
     name (after its staged write), ``during:<layer>``, or ``publish:<layer>``.
     """
     params = params or RunParameters()
-    staging = os.path.join(root, "_staging", run_key(params, run_id))
+    # Staged tables are only taken up again by a run over the same input rows.
+    key = f"{run_key(params, run_id)}-{_fingerprint(rating_lines, movie_lines)}"
+    staging = os.path.join(root, "_staging", key)
 
     def staged(name: str) -> str:
         return os.path.join(staging, name)
@@ -183,6 +195,10 @@ def full_refresh(
         tables["silver_ratings_enriched"], tables["gold_movie_daily_metrics"], params.as_of,
     )
     metrics = metrics_df.first()
+    if metrics["source_ratings_rows"] != metrics["bronze_ratings_rows"]:
+        raise DataQualityError(
+            f"bronze holds {metrics['bronze_ratings_rows']} of {metrics['source_ratings_rows']} source ratings"
+        )
     metrics_row = spark.createDataFrame([metrics], metrics_df.schema)
     report = quality_gate_report(metrics_row).orderBy("check_order").collect()
     passed = all(r.passed for r in report)
@@ -222,6 +238,12 @@ def full_refresh_from_csv(
 ) -> RefreshOutcome:
     """The refresh as one entry point over CSV exports: inputs must exist, ratings first."""
     require_sources(spark, ratings_csv, movies_csv)
+    if triggers is None:
+        params = params or RunParameters()
+        triggers = spark.createDataFrame(
+            [(run_id or run_key(params, None), None, None, None, ratings_csv, movies_csv)],
+            "run_id string, trigger_source string, scheduled_at string, dag_id string, ratings_path string, movies_path string",
+        )
     return full_refresh(
         spark, read_ratings_csv(spark, ratings_csv), read_movies_csv(spark, movies_csv), root,
         params, run_id, triggers, raise_on_failure=raise_on_failure,

@@ -47,7 +47,7 @@ def iso_to_utc(text: str | Column) -> Column:
         return F.regexp_extract(t, _ISO, i)
 
     frac = F.when(part(7) != "", F.rpad(F.substring(part(7), 2, 6), 6, "0")).otherwise(F.lit("0"))
-    secs = (part(6).cast("int").cast("decimal(8,6)") + frac.cast("decimal(8,6)") / F.lit(1_000_000))
+    secs = (part(6).cast("int").cast("decimal(8,6)") + frac.cast("decimal(14,6)") / F.lit(1_000_000))
     wall = F.try_make_timestamp(
         part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
         part(4).cast("int"), part(5).cast("int"), secs.cast("decimal(8,6)"), F.lit("UTC"),

@@ -22,13 +22,14 @@ from ratings_lakehouse.errors import DataQualityError
 
 RATINGS_CSV_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 MOVIES_CSV_COLUMNS = ["movieId", "title", "genres"]
+# Fields parsed of every line at least, for later files that are wider than the first.
+MIN_WIDTH = 32
 
 
 def read_csv_by_header(
     spark: SparkSession,
     paths: str | Sequence[str],
     columns: Sequence[str],
-    max_columns: int = 32,
     multi_line: bool = False,
     keep_file: bool = False,
 ) -> DataFrame:
@@ -42,8 +43,11 @@ def read_csv_by_header(
     quoted line breaks, at the cost of reading each file in one task.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
     try:
+        # As many fields as the first header has; the width only bounds what is parsed.
+        first = spark.read.option("header", False).option("quote", '"').option("escape", '"').csv(paths)
+        max_columns = max(MIN_WIDTH, len(first.columns))
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
         raw = (
             spark.read.schema(schema)
             .option("header", False)
