@@ -142,5 +142,6 @@ def without_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFr
     Each row is judged by its own text, also if others share its doc_id.
     """
     hits = benchmark_hits(spark, docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text"), benchmark, **options)
-    bad = stored(spark, hits.where("contaminated").select(F.col("doc_id").alias("__key")).distinct(), "contaminated")
-    return docs.join(bad, F.xxhash64("doc_id", "text") == F.col("__key"), "left_anti")
+    bad = stored(spark, hits.where("contaminated").select(F.col("doc_id").alias("key")).distinct(), "contaminated")
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
+    return keyed.join(bad, "key", "left_anti").select("row.*")

@@ -157,7 +157,7 @@ def mixed(spark: SparkSession, docs: DataFrame, *, weights: Sequence[float] = (3
 
 def take_mix(spark: SparkSession, docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each as often as it takes them; columns unchanged."""
-    taken = stored(spark, mixed(spark, docs, **options).where("copies > 0").select(F.col("row_key").alias("__key"), F.col("copies").alias("__copies")).distinct(), "mix")
+    taken = stored(spark, mixed(spark, docs, **options).where("copies > 0").select(F.col("row_key").alias("key"), "copies").distinct(), "mix")
     key = F.xxhash64("doc_id", F.coalesce("source", F.lit("\0")), "text")
-    both = docs.join(taken.hint("shuffle_hash"), key == F.col("__key"))
-    return both.withColumn("__each", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(docs.columns)
+    both = docs.select(F.struct("*").alias("row"), key.alias("key")).join(taken.hint("shuffle_hash"), "key")
+    return both.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

@@ -57,7 +57,8 @@ def sharded(spark: SparkSession, docs: DataFrame, *, most_bytes: int = 64 << 20)
     """
     added = ["n_bytes", "shard", "shard_bytes", "shard_docs"]
     docs = docs.drop(*added)
-    sized = docs.withColumns({"bits": F.xxhash64("doc_id"), "task": F.spark_partition_id(), "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")})
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    sized = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("bits"), F.spark_partition_id().alias("task"), n_bytes.alias("n_bytes"))
     sizes = stored(spark, sized.select("bits", "n_bytes"), "document-sizes")
     found, repeated = None, False
     for depth, table in directory(spark, sizes, most_bytes):
@@ -66,8 +67,8 @@ def sharded(spark: SparkSession, docs: DataFrame, *, most_bytes: int = 64 << 20)
         sized = sized.join(named, at == F.col(f"at_{depth}"), "left").drop(f"at_{depth}")
         found = F.col(f"in_{depth}") if found is None else F.coalesce(found, F.col(f"in_{depth}"))
         repeated = repeated or not table.where(_over(most_bytes)).isEmpty()
-    out = [*docs.columns, *added]
-    placed = sized.withColumn("in", found).select(*docs.columns, "n_bytes", "in.*", "bits", "task")
+    out = ["row.*", *added]
+    placed = sized.withColumn("in", found).select("row", "n_bytes", "in.*", "bits", "task")
     if not repeated:
         return placed.select(out)
     # Rows of one hash are numbered within the task that read them, so that they need not meet.

@@ -125,8 +125,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, *, shingle: int = 3,
     if repeated.isEmpty():
         return docs.join(kept.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
     # The rows of such an id can have different texts and belong to different groups.
-    key = docs.withColumn("__print", fingerprints(F.col("text"), shingle))
-    kept = kept.select(F.col("doc_id").alias("__id"), F.col("fingerprint").alias("__kept")).distinct()
-    of_first = key.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__print") == F.col("__kept")), "left_semi")
-    groups = found.select("fingerprint", "component_id").distinct().withColumnsRenamed({"fingerprint": "__print", "component_id": "__group"})
-    return of_first.join(groups, "__print").dropDuplicates(["__group"]).select(docs.columns)
+    marked = docs.select(F.struct("*").alias("row"), fingerprints(F.col("text"), shingle).alias("fingerprint"))
+    kept = kept.select("doc_id", "fingerprint", "component_id").distinct()
+    firsts = marked.join(kept, (F.col("row.doc_id").eqNullSafe(kept["doc_id"])) & (marked["fingerprint"] == kept["fingerprint"]))
+    return firsts.select("row", "component_id").dropDuplicates(["component_id"]).select("row.*")

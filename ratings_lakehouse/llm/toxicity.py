@@ -95,7 +95,7 @@ def _terms_of(text: Column, terms: np.ndarray) -> Column:
     return of(text)
 
 
-def _fit(present: np.ndarray, toxic: np.ndarray, factors: int, passes: int) -> tuple[float, np.ndarray, np.ndarray]:
+def _fit(present: np.ndarray, toxic: np.ndarray, factors: int, steps: int) -> tuple[float, np.ndarray, np.ndarray]:
     """Bias, weights and vectors by stochastic gradient steps (Adam) on the logistic loss."""
     random = np.random.default_rng(1)
     n, terms = present.shape
@@ -105,6 +105,7 @@ def _fit(present: np.ndarray, toxic: np.ndarray, factors: int, passes: int) -> t
     values[:-1, 1:] = random.normal(0, 0.01, (terms, factors))
     values[-1, 0] = np.log(rate / (1 - rate))
     mean, square, step = np.zeros_like(values), np.zeros_like(values), 0
+    passes = -(-steps * 1024 // n)
     for done in range(passes):
         order = random.permutation(n)
         for at in range(0, n, 1024):
@@ -125,7 +126,7 @@ def _fit(present: np.ndarray, toxic: np.ndarray, factors: int, passes: int) -> t
     return float(values[-1, 0]), values[:-1, 0].astype(float), values[:-1, 1:].astype(float)
 
 
-def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, *, most_rows: int = 40_000, most_terms: int = 1_024, factors: int = 6, passes: int = 12) -> FactorizationMachine:
+def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, *, most_rows: int = 40_000, most_terms: int = 1_024, factors: int = 6, steps: int = 500) -> FactorizationMachine:
     """Fit the machine on docs (doc_id, text) that labels (doc_id, toxic 0 or 1) covers.
 
     At most about `most_rows` labelled rows are used, chosen by a hash of
@@ -157,7 +158,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, *, most_rows:
     lists = fitted["terms"].combine_chunks()
     present = np.zeros((len(lists), len(terms)), dtype=np.uint8)
     present[np.repeat(np.arange(len(lists)), np.diff(lists.offsets)), lists.flatten()] = 1
-    return FactorizationMachine(terms, *_fit(present, fitted["toxic"].to_numpy().astype(np.float32), factors, passes))
+    return FactorizationMachine(terms, *_fit(present, fitted["toxic"].to_numpy().astype(np.float32), factors, steps))
 
 
 def toxicity(text: Column, model: FactorizationMachine) -> Column:
