@@ -142,6 +142,38 @@ def bronze_incremental_append_job(spark: SparkSession, folder: str) -> DataFrame
 
 # ---------------------------------------------------------------- partition upsert
 
+def in_partitions(df: DataFrame, partition_col: str, touched: DataFrame) -> DataFrame:
+    """Rows of the partitions that ``touched`` has, its partition values listed as literals.
+
+    A table has few partitions (months or buckets), and literals let Spark skip
+    the folders of all others when it plans the scan.
+    """
+    values = [row[0] for row in touched.select(partition_col).distinct().collect()]
+    return df.where(F.col(partition_col).isin([v for v in values if v is not None]) | (F.col(partition_col).isNull() & F.lit(None in values)))
+
+
+def replace_partitions(
+    spark: SparkSession, root: str, table: str, rows: DataFrame, partition_col: str, name: str
+) -> None:
+    """Overwrite those partitions of the stored table that ``rows`` has, which may be computed from it.
+
+    The rows are staged under ``name`` first; once they are complete, a repeated
+    call copies them again and computes nothing. A large partition is written
+    by several tasks. Staged rows are emptied after the copy.
+    """
+    staged_path = os.path.join(root, "_merge", f"{table}-{name}")
+    marker = staged_path + ".complete"
+    if not path_present(spark, marker):
+        overwrite_parquet(rows.hint("rebalance", partition_col), staged_path, partition_by=[partition_col])
+        overwrite_parquet(spark.createDataFrame([(name,)], "name string"), marker)
+    staged = spark.read.schema(rows.schema).parquet(staged_path).select(*rows.columns)
+    (
+        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col).parquet(os.path.join(root, table))
+    )
+    overwrite_parquet(spark.createDataFrame([], rows.schema), staged_path)
+
+
 def upsert_partitions(
     spark: SparkSession,
     root: str,
@@ -151,31 +183,19 @@ def upsert_partitions(
     merge: Callable[[DataFrame], DataFrame],
     run_no: int,
 ) -> None:
-    """Merge ``batch`` into the stored ``table`` under ``root``, rewriting touched partitions only.
+    """Merge ``batch`` into the stored ``table`` under ``root``, reading and rewriting touched partitions only.
 
     ``merge`` turns the union of stored and new rows of the touched partitions
     into their merged rows; ``batch`` must already have the stored schema.
     """
     stored_path = os.path.join(root, table)
-    staged_path = os.path.join(root, "_merge", f"{table}-{run_no}")
-    marker = staged_path + ".complete"
-    if not path_present(spark, marker):
-        if path_present(spark, stored_path):
-            stored = spark.read.schema(batch.schema).parquet(stored_path).select(*batch.columns)
-            touched = batch.select(partition_col).distinct()
-            # The semi-join on the partition column lets Spark prune untouched partitions.
-            old = stored.join(touched, stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi")
-            rows = old.unionByName(batch)
-        else:
-            rows = batch
-        merged = merge(rows).repartition(partition_col)
-        overwrite_parquet(merged, staged_path, partition_by=[partition_col])
-        overwrite_parquet(spark.createDataFrame([(run_no,)], "run_no int"), marker)
-    staged = spark.read.schema(batch.schema).parquet(staged_path).select(*batch.columns)
-    (
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col).parquet(stored_path)
-    )
+    batch = batch.persist()  # read once for its partitions and once for its rows
+    rows = batch
+    if path_present(spark, stored_path):
+        stored = spark.read.schema(batch.schema).parquet(stored_path).select(*batch.columns)
+        rows = in_partitions(stored, partition_col, batch).unionByName(batch)
+    replace_partitions(spark, root, table, merge(rows), partition_col, str(run_no))
+    batch.unpersist()
 
 
 # ---------------------------------------------------------------- gold merge

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from ratings_lakehouse.config import RunParameters
 from ratings_lakehouse.errors import DataQualityError
+from ratings_lakehouse.functions import integer_text_fails, rating_text_fails
 from ratings_lakehouse.plans import layers as layer_ops
 from ratings_lakehouse.plans.metrics import (
     METRIC_COLUMNS,
@@ -250,6 +251,26 @@ def full_refresh_from_csv(
     )
 
 
+def require_clean_text(rating_lines: DataFrame, movie_lines: DataFrame) -> None:
+    """Raise DataQualityError naming a malformed id, rating or timestamp, if there is any; missing values are fine."""
+    for lines, checks in (
+        (rating_lines, {"userId": integer_text_fails, "movieId": integer_text_fails, "rating": rating_text_fails, "timestamp": integer_text_fails}),
+        (movie_lines, {"movieId": integer_text_fails}),
+    ):
+        failing = F.coalesce(*[F.when(fails(name), F.struct(F.lit(name).alias("column"), F.col(name).alias("text"))) for name, fails in checks.items()])
+        found = lines.select(failing.alias("bad")).where(F.col("bad").isNotNull()).select("bad.*").first()
+        if found:
+            raise DataQualityError(f"malformed {found['column']}: {found['text']!r}")
+
+
+def strict_refresh(
+    spark: SparkSession, rating_lines: DataFrame, movie_lines: DataFrame, root: str, params: RunParameters | None = None
+) -> RefreshOutcome:
+    """The refresh for exports that must be clean: one malformed value fails it before anything is written."""
+    require_clean_text(rating_lines, movie_lines)
+    return full_refresh(spark, rating_lines, movie_lines, root, params)
+
+
 def published_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """(table_name, row_count) of the four published tables."""
     parts = [
