@@ -34,8 +34,8 @@ def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for batch in batches:
         paths, members = [], []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            with zipfile.ZipFile(io.BytesIO(content.as_py())) as zf:
                 names = [i.filename for i in zf.infolist() if not i.is_dir()]
             paths.append(path)
             members.append(names)
@@ -51,6 +51,7 @@ def _csv_records(wanted: str):
         import io
         import zipfile
 
+        csv.field_size_limit(2**31 - 1)  # a field may be as long as its archive
         buf: dict[str, list] = {"path": [], "member": [], "header": [], "fields": []}
 
         def flush():
@@ -68,8 +69,8 @@ def _csv_records(wanted: str):
             return out
 
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                with zipfile.ZipFile(io.BytesIO(content.as_py())) as zf:
                     for info in zf.infolist():
                         if info.is_dir() or not _member_matches(info.filename, wanted):
                             continue
