@@ -14,7 +14,9 @@ cover every document at a fixed size.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -123,9 +125,11 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
         shape = 1 if m[0][0] == "(" and ")" in m[0] or len(separators) == 1 else -1
         context = -1 if text[end : end + 2].strip(" -.")[:1].isdigit() or text[max(0, start - 2) : start].strip(" -.")[-1:].isdigit() else 0
         found.append((start, 1, end, _pattern(1, (shape, 1 if name in PHONE_NAMES else 0, context), (True, False, True, "(" in separators))))
+    # Taken spans come in order of start: those that start before a place reach up to the largest of their ends.
+    starts, reach = [a for a, _, _ in taken], [0, *accumulate((b for _, _, b in taken), max)]
     free, last = [], 0
     for start, kind, end, code in sorted(found):
-        if start >= last and not any(start < b and a < end for a, _, b in taken):
+        if start >= last and reach[bisect_left(starts, end)] <= start:
             free.append((start, kind, end, code))
             last = end
     return free
