@@ -1,17 +1,21 @@
 """CSV exports read with every column as text, bound by each file's own header.
 
-Spark's CSV reader binds a header-derived or given schema by position, and
-takes the header of only one file. Exports whose files order their columns
-differently would then be read into the wrong columns. Here each file is read
-without a header, the first line of each file is taken as that file's header,
-and every wanted column is picked by its name in that header. The header
-table holds one row per file, so joining it back is cheap, and the data
-lines are never shuffled for it beyond that join.
+Spark's CSV reader binds columns by position and takes the header of only one
+file. Exports whose files order their columns differently would then be read
+into the wrong columns. Here the first line of every file is looked up first,
+files with the same header are scanned together, and each scan names its
+columns by that header. So data lines are neither joined nor shuffled, and only
+the wanted columns are parsed.
 """
 
 from __future__ import annotations
 
+import csv
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,68 +26,55 @@ from ratings_lakehouse.errors import DataQualityError
 
 RATINGS_CSV_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 MOVIES_CSV_COLUMNS = ["movieId", "title", "genres"]
-# Fields parsed of every line at least, for later files that are wider than the first.
-MIN_WIDTH = 32
+
+
+def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``paths``, grouped by the column names in their first line; files without lines are left out."""
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value",
+    )
+    # A task reads a file's lines in order, so the first one has the smallest number.
+    firsts = lines.where((F.col("block") == 0) & (F.trim("value") != "")).groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found = defaultdict(list)
+    for row in firsts.orderBy("file").toLocalIterator():
+        names = next(csv.reader([row.header.lstrip("\ufeff")]))
+        found[tuple(name.strip() for name in names)].append(unquote(row.file))
+    return found
 
 
 def read_csv_by_header(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    columns: Sequence[str],
-    multi_line: bool = False,
-    keep_file: bool = False,
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], multi_line: bool = False
 ) -> DataFrame:
     """Rows of CSV files with a header, ``columns`` as text picked by header name.
 
     Quoting follows RFC 4180 (a doubled quote inside a quoted field is one
     quote). An empty unquoted field is NULL; other text, surrounding spaces
     included, is kept. Extra columns are ignored. A file whose header lacks a
-    wanted column fails the query with an error naming the column and file.
-    A missing path raises DataQualityError naming it. ``multi_line`` allows
-    quoted line breaks, at the cost of reading each file in one task.
+    wanted column, or a missing path, raises DataQualityError naming it.
+    ``multi_line`` allows quoted line breaks, at the cost of reading each file
+    in one task.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     try:
-        # As many fields as the first header has; the width only bounds what is parsed.
-        first = spark.read.option("header", False).option("quote", '"').option("escape", '"').csv(paths)
-        max_columns = max(MIN_WIDTH, len(first.columns))
-        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-        raw = (
-            spark.read.schema(schema)
-            .option("header", False)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .option("multiLine", multi_line)
-            .csv(paths)
-        )
+        groups = files_by_header(spark, paths)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise DataQualityError(f"missing source: {exc}") from exc
         raise
-    lines = raw.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_line"),
-        F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_fields"),
-    )
-    # Rows keep file order inside a task, so a file's first line is the
-    # smallest id among the rows read from its first block.
-    headers = lines.where(F.col("_block") == 0).groupBy("_file").agg(
-        F.min_by("_fields", "_line").alias("_header"), F.min("_line").alias("_header_line")
-    )
-    clean_header = F.transform(
-        F.col("_header"), lambda h: F.trim(F.regexp_replace(h, r"^\uFEFF", ""))
-    )
-    data = lines.join(headers, "_file").where(F.col("_line") != F.col("_header_line"))
-    data = data.withColumn("_header", clean_header)
-    picked = []
-    for name in columns:
-        pos = F.array_position(F.col("_header"), F.lit(name)).cast("int")
-        missing = F.raise_error(F.concat(F.lit(f"CSV column {name} is missing in "), F.col("_file")))
-        picked.append(F.when(pos > 0, F.element_at("_fields", pos)).otherwise(missing).alias(name))
-    extra = [F.col("_file").alias("source_path")] if keep_file else []
-    return data.select(*picked, *extra)
+    scans = []
+    for header, files in groups.items():
+        for name in columns:
+            if name not in header:
+                raise DataQualityError(f"CSV column {name} is missing in {files[0]}")
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+        reader = spark.read.schema(schema).option("header", True).option("quote", '"').option("escape", '"').option("multiLine", multi_line)
+        # Listed names are literal: characters that would match other names are escaped.
+        scan = reader.csv(paths if len(groups) == 1 else [re.sub(r"([\[\]{}*?\\])", r"\\\1", f) for f in files])
+        scans.append(scan.select(*(F.col(f"_c{header.index(name)}").alias(name) for name in columns)))
+    if not scans:
+        return spark.createDataFrame([], T.StructType([T.StructField(name, T.StringType()) for name in columns]))
+    return reduce(DataFrame.unionByName, scans)
 
 
 def read_ratings_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -92,8 +83,8 @@ def read_ratings_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
 
 def read_movies_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """movieId, title, genres as text from catalogue exports, titles kept intact."""
-    return read_csv_by_header(spark, paths, MOVIES_CSV_COLUMNS)
+    """movieId, title, genres as text from catalogue exports, titles kept intact, line breaks included."""
+    return read_csv_by_header(spark, paths, MOVIES_CSV_COLUMNS, multi_line=True)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -2,15 +2,17 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratings_lakehouse.config import RunParameters
+from ratings_lakehouse.errors import DataQualityError
 from ratings_lakehouse.functions.parsing import integer_from_text
 from ratings_lakehouse.functions.timefns import epoch_to_timestamp, utc_date_of_epoch
 from ratings_lakehouse.plans import models
 from ratings_lakehouse.plans.refresh import full_refresh, read_published
 from ratings_lakehouse.plans.runs import iso_to_utc
-from ratings_lakehouse.sources.csv import read_ratings_csv
+from ratings_lakehouse.sources.csv import read_movies_csv, read_ratings_csv
 
 LINE = "userId string, movieId string, rating string, timestamp string, source_file string, landed_at timestamp"
 
@@ -49,3 +51,30 @@ def test_forecast_keeps_movies_without_recent_ratings(spark):
     gold = spark.createDataFrame([(dt.date(2020, 1, 1), 1, 5), (dt.date(2024, 1, 1), 2, 5)], "rating_date date, movie_id bigint, ratings_count bigint")
     sizes = {r.movie_id: r["count"] for r in models.movie_rating_forecast(gold).groupBy("movie_id").count().collect()}
     assert sizes == {1: 28, 2: 28}
+
+
+def test_csv_files_with_own_headers_and_odd_names(spark, scratch_dir):
+    # Made-up exports: two column orders, a name with pattern characters, an empty file.
+    for name, text in {
+        "a [1].csv": "userId,movieId,rating,timestamp\n1,2,3.0,4\n", "a 1.csv": "rating,timestamp,x,movieId,userId\n5.0,8,,7,6\n", "b.csv": "",
+    }.items():
+        with open(f"{scratch_dir}/{name}", "w") as f:
+            f.write(text)
+    got = read_ratings_csv(spark, scratch_dir)
+    assert sorted(map(tuple, got.collect())) == [("1", "2", "3.0", "4"), ("6", "7", "5.0", "8")]
+    assert "Join" not in got._jdf.queryExecution().toString()
+
+
+def test_quoted_line_break_stays_in_the_title(spark, scratch_dir):
+    path = f"{scratch_dir}/movies.csv"
+    with open(path, "w") as f:
+        f.write('movieId,title,genres\n1,"Two\nlines, ""quoted""",Drama\n2,Plain,\n')
+    assert sorted(map(tuple, read_movies_csv(spark, path).collect())) == [("1", 'Two\nlines, "quoted"', "Drama"), ("2", "Plain", None)]
+
+
+def test_header_without_a_wanted_column_fails_without_data_lines(spark, scratch_dir):
+    path = f"{scratch_dir}/short.csv"
+    with open(path, "w") as f:
+        f.write("userId,movieId,rating\n")
+    with pytest.raises(DataQualityError, match="timestamp"):
+        read_ratings_csv(spark, path)
