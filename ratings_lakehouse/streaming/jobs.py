@@ -11,7 +11,8 @@ after the last committed micro-batch:
   values of the groups it changed, and ``foreachBatch`` replaces just those
   groups in the stored table;
 * watermarked gold closes a day 48 hours after it ends: lines arriving later
-  go to a late-rating table, the rest are merged into the day's state.
+  go to a late-rating table, the rest are merged into the day's state, and the
+  day's rows are written once, when it closes.
 
 Sink writes are idempotent per micro-batch id, so a micro-batch replayed after
 a failure changes nothing twice.
@@ -19,6 +20,7 @@ a failure changes nothing twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Callable, Sequence
 
@@ -51,8 +53,12 @@ def landed_stream(
 
 
 def table_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The folder's rating_lines table as a stream."""
-    return landed_stream(spark, folder, f"{tables.RATING_LINES}.parquet", max_files)
+    """The folder's rating_lines table, a file or a folder of part files, as a stream."""
+    reader = spark.readStream.schema(spark.read.parquet(tables.table_path(folder, tables.RATING_LINES)).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    # Spark takes a plain path of a stream for a folder; a pattern, here of one name, may match a file too.
+    return reader.parquet(os.path.join(folder, f"{tables.RATING_LINES}.{{parquet}}"))
 
 
 def state_partitions(spark: SparkSession, n: int | None):
@@ -223,48 +229,92 @@ def day_close_micros(lateness_hours: float) -> Column:
     return (F.floor(F.col("rating_ts") / 86400) + 1) * 86400 * 1_000_000 + int(lateness_hours * 3.6e9)
 
 
+CLOSED_GOLD = (
+    "rating_date date, movie_id bigint, title string, ratings_count bigint, avg_rating double, "
+    "min_rating double, max_rating double, batch bigint"
+)
+END_OF_INPUT = -1  # the batch number of days closed because nothing more is read
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows as a partition of their own; a repeated batch replaces it."""
+    (rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
+
+
+def _open_from(spark: SparkSession, root: str, before: int | None = None) -> dt.date | None:
+    """The first day still open after the batches before ``before``, or after all; None if none has closed a day."""
+    path = os.path.join(root, "open_from")
+    if not path_present(spark, path):
+        return None
+    days = spark.read.schema("day date, batch bigint").parquet(path)
+    return (days if before is None else days.where(F.col("batch") < before)).agg(F.max("day")).first()[0]
+
+
+def _emit(spark: SparkSession, root: str, batch_id: int, which: Column, since: dt.date | None) -> None:
+    """Write the final rows of the chosen days of the state, of which none is before ``since``."""
+    state = spark.read.parquet(os.path.join(root, "gold_state")).where(which)
+    if since:
+        state = state.where((F.col("slice") >= F.lit(since.replace(day=1))) | F.col("slice").isNull())  # skips older folders
+    _write_batch(finalize_state(state, GOLD_KEYS).select(*GOLD_COLUMNS), os.path.join(root, "closed_gold"), batch_id)
+
+
 def start_gold_watermarked(
     spark: SparkSession, stream: DataFrame, movies: DataFrame, root: str, lateness_hours: float = 48
 ) -> StreamingQuery:
-    """Daily metrics that close each day ``lateness_hours`` after it ends.
+    """Daily metrics that close each day ``lateness_hours`` after it ends; lines must come in order of landed_at.
 
     A line counts when it lands by its day's close, or has no rating day;
     later lines go to the late-rating table with their bronze columns and
-    landed_at. Counted lines are merged into the stored day states.
+    landed_at. Counted lines are merged into the stored day states. Once a
+    line that landed after a day's close has been read, the day's rows are
+    added to the closed days, and never change again. ``close_open_days``
+    adds the others at the end of the input.
     """
-    silver = silver_stream(stream, movies)
-    bronze_late = type_rating_lines(stream, F.current_timestamp(), keep_lineage=True)
-    on_time = F.col("rating_date").isNull() | (F.unix_micros("landed_at") <= day_close_micros(lateness_hours))
+    allowed = int(lateness_hours * 3.6e9)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        counted = batch.where(on_time)
-        delta = counted.groupBy(*GOLD_KEYS).agg(
-            F.count(F.lit(1)).alias("ratings_count"),
-            F.sum(to_micro("rating")).alias("rating_micro_sum"),
-            F.min("rating").alias("min_rating"),
-            F.max("rating").alias("max_rating"),
-        ).withColumn("slice", month_start("rating_date"))
+        closes = day_close_micros(lateness_hours)
+        late = F.col("rating_ts").isNotNull() & (F.unix_micros("landed_at") > closes)
+        typed = type_rating_lines(batch, F.current_timestamp(), keep_lineage=True)
+        _write_batch(typed.where(late), os.path.join(root, "late_ratings"), batch_id)
+
+        on_time = F.col("rating_date").isNull() | (F.unix_micros("landed_at") <= closes)
+        delta = _gold_state_stream(silver_stream(batch, movies).where(on_time)).withColumn("slice", month_start("rating_date"))
         upsert_partitions(spark, root, "gold_state", delta, "slice",
                           lambda rows: merge_states(rows, [*GOLD_KEYS, "slice"]), batch_id)
+
+        latest = batch.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+        before = _open_from(spark, root, batch_id)
+        if latest is not None:
+            # Days whose close lies before the latest landing: the first open day ends at or after it.
+            open_from = dt.date(1970, 1, 1) + dt.timedelta(days=-((allowed - latest) // 86_400_000_000) - 1)
+            if before is None or open_from > before:
+                newly = F.col("rating_date") < F.lit(open_from)
+                _emit(spark, root, batch_id, newly if before is None else newly & (F.col("rating_date") >= F.lit(before)), before)
+                _write_batch(spark.createDataFrame([(open_from,)], "day date"), os.path.join(root, "open_from"), batch_id)
         batch.unpersist()
 
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        late = batch.where(
-            F.col("rating_ts").isNotNull()
-            & (F.unix_micros("landed_at") > day_close_micros(lateness_hours))
-        )
-        (late.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(os.path.join(root, "late_ratings")))
+    return (stream.writeStream.outputMode("append")
+            .option("checkpointLocation", os.path.join(root, "_checkpoints", "gold"))
+            .foreachBatch(write).trigger(availableNow=True).start())
+
 
-    q1 = (silver.writeStream.outputMode("append")
-          .option("checkpointLocation", os.path.join(root, "_checkpoints", "gold"))
-          .foreachBatch(write).trigger(availableNow=True).start())
-    run_to_end(q1)
-    return (bronze_late.writeStream.outputMode("append")
-            .option("checkpointLocation", os.path.join(root, "_checkpoints", "late"))
-            .foreachBatch(write_late).trigger(availableNow=True).start())
+def close_open_days(spark: SparkSession, root: str) -> None:
+    """At the end of the input, add the days still open and the rows without a day."""
+    if path_present(spark, os.path.join(root, "gold_state")):
+        since = _open_from(spark, root)
+        still_open = F.lit(True) if since is None else F.col("rating_date").isNull() | (F.col("rating_date") >= F.lit(since))
+        _emit(spark, root, END_OF_INPUT, still_open, since)
+
+
+def read_closed_gold(spark: SparkSession, root: str) -> DataFrame:
+    """The metrics of all days closed so far."""
+    path = os.path.join(root, "closed_gold")
+    if not path_present(spark, path):
+        return spark.createDataFrame([], CLOSED_GOLD).drop("batch")
+    return spark.read.schema(CLOSED_GOLD).parquet(path).drop("batch")
 
 
 def streaming_gold_watermarked_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,7 +323,8 @@ def streaming_gold_watermarked_job(spark: SparkSession, folder: str) -> DataFram
     root = new_job_dir(spark, "streaming_gold_watermarked")
     run_to_end(start_gold_watermarked(spark, table_stream(spark, folder),
                                       tables.movie_lines(spark, folder), root))
-    return read_gold_state(spark, root)
+    close_open_days(spark, root)
+    return read_closed_gold(spark, root)
 
 
 # ---------------------------------------------------------------- hourly counts

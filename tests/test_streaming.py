@@ -84,6 +84,26 @@ def test_late_table_and_counted_lines_make_up_all_lines(spark, data_dir, scratch
     assert {"user_id", "movie_id", "rating", "rating_ts", "rated_at", "landed_at"} <= set(late.columns)
 
 
+def test_days_are_held_back_until_they_close(spark, data_dir, scratch_dir):
+    folder, root = f"{data_dir}/sf0.001", os.path.join(scratch_dir, "held")
+    lines, movies = tables.rating_lines(spark, folder), tables.movie_lines(spark, folder)
+    cut = F.lit("2021-06-15 12:00:00").cast("timestamp")
+    table = os.path.join(scratch_dir, "in", "rating_lines.parquet")  # a folder of part files
+    run = lambda: jobs.run_to_end(jobs.start_gold_watermarked(spark, jobs.table_stream(spark, os.path.join(scratch_dir, "in")), movies, root))
+    lines.where(F.col("landed_at") < cut).write.parquet(table)
+    run()
+    early = jobs.read_closed_gold(spark, root)
+    latest = lines.where(F.col("landed_at") < cut).agg(F.max("landed_at").cast("string")).first()[0]
+    early = set(map(tuple, early.collect()))
+    lines.where(F.col("landed_at") >= cut).write.mode("append").parquet(table)
+    run()
+    jobs.close_open_days(spark, root)
+    final = jobs.read_closed_gold(spark, root)
+    closed = final.where(F.date_add("rating_date", 3).cast("timestamp") < F.lit(latest).cast("timestamp"))
+    assert early and early == set(map(tuple, closed.collect()))
+    assert_same_rows(final, folder, jobs.STREAMING_GOLD_WATERMARKED_SQL)
+
+
 def test_dedup_survives_restart(spark, data_dir, scratch_dir):
     landing, _ = _landing(spark, data_dir, scratch_dir)
     root = os.path.join(scratch_dir, "dedup")
