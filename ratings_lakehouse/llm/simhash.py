@@ -94,6 +94,12 @@ def near_fingerprints(spark: SparkSession, prints: DataFrame, radius: int) -> Da
     return pairs.where("a <> b").distinct()
 
 
+def components(spark: SparkSession, prints: DataFrame, radius: int) -> DataFrame:
+    """The rows of prints, one per distinct fingerprint, with component: a fingerprint that stands for all that are linked, never null."""
+    groups = connected_components(spark, near_fingerprints(spark, prints.select("fingerprint"), radius))
+    return prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle: int = 3, radius: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most radius bits.
 
@@ -106,8 +112,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle: int = 3, r
     marked = stored(spark, docs.select("doc_id", fingerprints(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
     # Exact copies meet here: from now on a fingerprint is one row, however many texts have it.
     prints = stored(spark, marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
-    groups = connected_components(spark, near_fingerprints(spark, prints.select("fingerprint"), radius))
-    placed = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    placed = components(spark, prints, radius)
     firsts = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = placed.join(firsts, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -116,16 +121,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, shingle: int = 3, r
 def one_of_each_group(spark: SparkSession, docs: DataFrame, *, shingle: int = 3, radius: int = 2) -> DataFrame:
     """The documents without all but the first of each near-duplicate group, columns unchanged.
 
-    The first is the one with the smallest doc_id. Of rows that share this
-    doc_id one stays, and of a group without any doc_id one row stays.
+    The first is the one with the smallest doc_id; rows without a doc_id come
+    last. Of rows that share this doc_id one stays, and of a group without any
+    doc_id one row stays.
     """
-    found = stored(spark, near_duplicates(spark, docs, shingle=shingle, radius=radius), "duplicates")
-    kept = found.where("doc_id <=> component_id")
-    repeated = kept.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated"))
-    if repeated.isEmpty():
-        return docs.join(kept.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
-    # The rows of such an id can have different texts and belong to different groups.
-    marked = docs.select(F.struct("*").alias("row"), fingerprints(F.col("text"), shingle).alias("fingerprint"))
-    kept = kept.select("doc_id", "fingerprint", "component_id").distinct()
-    firsts = marked.join(kept, (F.col("row.doc_id").eqNullSafe(kept["doc_id"])) & (marked["fingerprint"] == kept["fingerprint"]))
-    return firsts.select("row", "component_id").dropDuplicates(["component_id"]).select("row.*")
+    marked = docs.select(F.struct("*").alias("row"), fingerprints(F.col("text"), shingle).alias("fingerprint"), F.monotonically_increasing_id().alias("number"))
+    marked = stored(spark, marked, "numbered-texts")  # from here on a row keeps its number
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "fingerprint", "number")
+    prints = stored(spark, marked.groupBy("fingerprint").agg(F.min(order).alias("first")), "distinct-prints")
+    firsts = components(spark, prints, radius).groupBy("component").agg(F.min("first").alias("first")).select("first.number")
+    return marked.join(firsts.hint("shuffle_hash"), "number", "left_semi").select("row.*")

@@ -62,6 +62,15 @@ def test_simhash_groups_are_the_linked_fingerprints(spark, docs):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(first.values())
 
 
+def test_one_row_of_each_group_stays_without_ids_and_with_repeated_ones(spark):
+    text = lambda seed: " ".join(random.Random(seed).choices("abcdefghijklmnop", k=80))
+    kept = lambda rows: sorted((r.doc_id or 0, r.text) for r in simhash.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    assert kept([(None, text(i % 20)) for i in range(40)]) == sorted((0, text(i)) for i in range(20))
+    assert kept([(None, text(0)), (1, text(1))]) == [(0, text(0)), (1, text(1))]
+    # The second text of id 2 is a copy of the one of id 1.
+    assert kept([(1, text(1)), (2, text(2)), (2, text(1)), (None, text(2))]) == [(1, text(1)), (2, text(2))]
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
 def test_links_reach_every_fingerprint_in_the_radius(spark, radius):
     rng = random.Random(radius)
