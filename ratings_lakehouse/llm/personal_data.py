@@ -37,7 +37,7 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-ASSIGNED = re.compile(r"""[\x20]?[=:][\x20]?["']?([^\s"']{6,200})""")
+ASSIGN, VALUE = re.compile(r"""[\x20]?[=:][\x20]?["']?"""), re.compile(r"""[^\s"']+""")
 NAME = re.compile(r"[A-Za-z_]+\Z")
 NATIONAL = re.compile(r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
 #: Names of values that are private, and words before phone numbers.
@@ -84,6 +84,32 @@ def _word_before(text: str, at: int) -> str:
     return found[0].lower() if found else ""
 
 
+def _assigned(text: str) -> list[tuple[int, int, int, str]]:
+    """(end of the name, start and end of the value, name) of assigned values; short ones only behind a name of private values.
+
+    A value runs to the next white space or quote, but ends before a name of
+    private values that has its own value in it.
+    """
+    found, last = [], 0
+    for m in ASSIGN.finditer(text):
+        at, start = m.span()
+        inside = start < last
+        if inside and found[-1][3] in SECRET_NAMES:
+            continue
+        name = _word_before(text, at)
+        if inside:
+            if name not in SECRET_NAMES:
+                continue
+            before = found.pop()
+            if at - len(name) - before[1] >= 6:
+                found.append((*before[:2], at - len(name), before[3]))
+        value = VALUE.match(text, start)
+        if value and (name in SECRET_NAMES or len(value[0]) >= 6):
+            found.append((at, start, value.end(), name))
+            last = value.end()
+    return found
+
+
 def _pattern(kind: int, votes: tuple[int, int, int], features: tuple[bool, ...]) -> int:
     """Kind, votes (-1, 0, 1) and features as one small number."""
     code = kind
@@ -106,18 +132,29 @@ FEATURES = 4
 
 
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """(start, kind, end, pattern) of places that may be private and do not touch the taken spans."""
+    """(start, kind, end, pattern) of places that may be private and do not touch the taken spans.
+
+    Of a value behind a name of private values, what lies around taken spans stays.
+    """
+    # Taken spans come in order of start: those that start before a place reach up to the largest of their ends.
+    starts, reach = [a for a, _, _ in taken], [0, *accumulate((b for _, _, b in taken), max)]
+
+    def around(start: int, end: int) -> list[tuple[int, int]]:
+        first, behind = bisect_left(starts, start), bisect_left(starts, end)
+        edges = zip([max(start, r) for r in reach[first : behind + 1]], [*starts[first:behind], end])
+        return [(a, b) for a, b in edges if any(map(str.isalnum, text[a:b]))]
+
     found = []
     if "=" in text or ":" in text:
-        for m in ASSIGNED.finditer(text):
-            start, end = m.span(1)
-            value, name = m[1], _word_before(text, m.start())
+        for at, start, end, name in _assigned(text):
+            value = text[start:end]
             digits, letters = any(map(str.isdigit, value)), any(map(str.isalpha, value))
             quoted = text[start - 1] in "\"'" and text[end : end + 1] == text[start - 1]
-            shape = 1 if digits and letters and value.isalnum() and len(value) >= 8 else -1
+            shape = 1 if digits and letters and value.isalnum() and len(value) >= 8 else 0 if digits and len(value) < 6 else -1
             listed = 1 if name in SECRET_NAMES else -1 if name else 0
-            context = 1 if quoted or "=" in m[0][: start - m.start()] else -1 if value.startswith("//") or not name else 0
-            found.append((start, 0, end, _pattern(0, (shape, listed, context), (digits, letters, len(value) >= 12, quoted))))
+            context = 1 if quoted or "=" in text[at:start] else -1 if value.startswith("//") or not name else 0
+            code = _pattern(0, (shape, listed, context), (digits, letters, len(value) >= 12, quoted))
+            found += [(a, 0, b, code) for a, b in (around(start, end) if listed == 1 else [(start, end)])]
     for m in NATIONAL.finditer(text):
         start, end = m.span()
         separators = {c for c in m[0] if not c.isdigit()}
@@ -125,8 +162,6 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int,
         shape = 1 if m[0][0] == "(" and ")" in m[0] or len(separators) == 1 else -1
         context = -1 if text[end : end + 2].strip(" -.")[:1].isdigit() or text[max(0, start - 2) : start].strip(" -.")[-1:].isdigit() else 0
         found.append((start, 1, end, _pattern(1, (shape, 1 if name in PHONE_NAMES else 0, context), (True, False, True, "(" in separators))))
-    # Taken spans come in order of start: those that start before a place reach up to the largest of their ends.
-    starts, reach = [a for a, _, _ in taken], [0, *accumulate((b for _, _, b in taken), max)]
     free, last = [], 0
     for start, kind, end, code in sorted(found):
         if start >= last and reach[bisect_left(starts, end)] <= start:

@@ -188,6 +188,17 @@ def test_personal_data_spans(spark):
     assert all([s.kind for s in got[i].spans] == ["secret"] for i in range(4, 60))
 
 
+def test_secrets_are_found_whole_at_any_length(spark):
+    # Made-up credentials.
+    long, card = "0f3a9c7e" * 64, "a" * 250 + "4111111111111111" + "b2" * 20
+    cases = {1: (f"secret={long} end", [long]), 2: ("my pin: 1234 is new", ["1234"]), 3: (f"see http://a.example/{'x/' * 150}?token=k3j4ab9x1 now", ["k3j4ab9x1"]), 4: (f"key={card}", ["a" * 250, "b2" * 20])}
+    rows = [(i, text) for i, (text, _) in cases.items()] + [(i, f"password=k3j{i}ab9 and pin: {i}77 and ratio: steady") for i in range(10, 60)]
+    got = {r.doc_id: r.spans for r in personal_data.find_spans(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    for i, (text, want) in cases.items():
+        assert [text[s.start : s.end] for s in got[i] if s.kind == "secret"] == want
+    assert personal_data.candidates("a ratio: 1234", []) == []
+
+
 def test_toxicity_learns_words_and_their_inflections(spark):
     rng, words = random.Random(5), [f"w{i}" for i in range(200)]
     rows = []
