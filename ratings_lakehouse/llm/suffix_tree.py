@@ -6,15 +6,17 @@ that follow it differ enough from those that follow its suffix. The next word
 is predicted by the longest kept suffix of what came before, smoothed by the
 shorter ones, down to the frequencies of single words.
 
-Only word runs that make up a set share of all tokens take part, so the tree
-has a fixed greatest size and can be copied to every task. Counts of rarer
-words, which grow with the corpus, stay in a table that is joined.
+What a run of words adds to the logarithm of a text's probability does not
+depend on the rest of the text. These weights and the counts of words grow with
+the corpus and stay in tables that are joined; only the common ones, of which
+there is a greatest number, are copied to every task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,15 +50,17 @@ class Keys:
         return maybe[same], at[same]
 
 
-@dataclass
-class States:
-    """Contexts of one length: how often each occurs, how often its known next words follow, and these."""
+class BitMap:
+    """A bit for each value of a hash's first 26 bits: rules out most hashes that a table lacks, and none that it has."""
+
+    def __init__(self, table: DataFrame):
+        bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(gram, 38) & 63 as int))")
+        rows = table.groupBy(F.shiftrightunsigned("gram", 44).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        self.bits = np.zeros(1 << 20, dtype=np.uint64)
+        self.bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
 
-    contexts: Keys
-    seen: np.ndarray
-    followed: np.ndarray
-    grams: Keys
-    counts: np.ndarray
+    def may_have(self, wanted: np.ndarray) -> np.ndarray:
+        return (self.bits[wanted >> np.uint64(44)] >> (wanted >> np.uint64(38) & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 @dataclass
@@ -67,8 +71,11 @@ class SuffixTree:
     discount: float
     common: Keys
     common_counts: np.ndarray
-    depths: list[States] = field(default_factory=list)
-    smoothing: float = 2.0
+    weights: DataFrame | None = None  #: (gram, n, weight) of every run of words that changes a probability
+    weighted: BitMap | None = None
+    common_runs: Keys | None = None
+    common_weights: np.ndarray | None = None
+    depth: int = 0
 
     def base(self, n):
         """Probability of a word seen n times, by adding a tenth to every count."""
@@ -93,8 +100,8 @@ def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
     return tokens if length == 1 else words_of.gram_hashes(tokens, length)
 
 
-def _tally(docs: DataFrame, length: int, common: Keys | None) -> DataFrame:
-    """Counts of each `length` consecutive tokens; if common is given, of those whose two shorter runs are in it."""
+def _tally(docs: DataFrame, length: int, common: BitMap | None) -> DataFrame:
+    """Counts of each `length` consecutive tokens; if common is given, of those whose two shorter runs may be in it."""
 
     def summed(rows: list[np.ndarray]) -> list[np.ndarray]:
         gram, at, back = np.unique(rows[0], return_index=True, return_inverse=True)
@@ -113,8 +120,7 @@ def _tally(docs: DataFrame, length: int, common: Keys | None) -> DataFrame:
                 context = shorter = np.zeros(len(grams), np.uint64)
                 if common is not None:
                     runs = _grams(tokens, length - 1)
-                    known = np.zeros(len(runs), dtype=bool)
-                    known[common.find(runs)[0]] = True
+                    known = common.may_have(runs)
                     use = use[known[use] & known[use + 1]]
                     context, shorter = runs[:-1], runs[1:]
                 held.append(summed([grams[use], context[use], shorter[use], np.ones(len(use), np.int64)]))
@@ -136,58 +142,65 @@ def _sorted(rows, key: str) -> dict[str, np.ndarray]:
     return {c: v[order] for c, v in columns.items()}
 
 
-def train(spark: SparkSession, docs: DataFrame, *, depth: int = 2, state_share: float = 1e-5, word_share: float = 5e-7, gain: float = 4.0) -> SuffixTree:
+def train(
+    spark: SparkSession, docs: DataFrame, *, depth: int = 2, least: int = 2, run_share: float = 1e-5, word_share: float = 5e-7, gain: float = 4.0, smoothing: float = 2.0
+) -> SuffixTree:
     """Learn from the whole texts of docs (text); A-Z count as a-z, null is an empty text.
 
-    depth is the greatest number of words in a context. Runs of words take part
-    in contexts from `state_share` of all tokens on, so there are at most its
-    inverse of each length; words from `word_share` on are copied to the tasks.
-    A context is kept if its next words are better predicted with it by `gain`
-    units of log-likelihood for each of them.
+    depth is the greatest number of words in a context. Runs of words seen
+    `least` times take part in contexts, however large the corpus is. A context
+    is kept if its next words are better predicted with it by `gain` units of
+    log-likelihood for each of them. Runs from `run_share` and words from
+    `word_share` of all tokens on are copied to the tasks.
     """
     counts = stored(spark, _tally(docs, 1, None).select(F.col("gram").alias("word"), "n"), "word-counts")
     tokens, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     words = _sorted(counts.where(F.col("n") >= max(2, word_share * tokens)).toArrow(), "word")
     discount = once / (once + 2 * twice) if once and twice else 0.5
-    tree = SuffixTree(counts, tokens, distinct, discount, Keys(words["word"]), words["n"])
+    tree = SuffixTree(counts, tokens, distinct, discount, Keys(words["word"]), words["n"], depth=depth)
 
-    least = max(2, state_share * tokens)
-    often = words["n"] >= least
-    runs, seen = Keys(words["word"][often]), words["n"][often]
-    chance = tree.root(seen.astype(float))  # of the last word of each run, given the others
+    # chance is that of the last word of a run, given the others.
+    runs = counts.where(F.col("n") >= least).select(F.col("word").alias("gram"), "n", tree.root(F.col("n")).cast("double").alias("chance"))
+    parts = []
     for length in range(2, depth + 2):
-        next_runs = _sorted(_tally(docs, length, runs).where(F.col("n") >= least).toArrow(), "gram")
-        at = np.searchsorted(runs.keys, next_runs["context"])
-        n, total = next_runs["n"], seen[at]
-        followed = np.bincount(at, n, len(seen))
-        before = chance[np.searchsorted(runs.keys, next_runs["shorter"])]
-        after = (n + (total - followed[at] + tree.smoothing) * before) / (total + tree.smoothing)
-        gained = np.bincount(at, n * np.log(after / before), len(seen))
-        keep = gained > gain * np.maximum(1, np.bincount(at, minlength=len(seen)))
-        tree.depths.append(States(Keys(runs.keys[keep]), seen[keep], followed[keep], Keys(next_runs["gram"][keep[at]]), n[keep[at]]))
-        runs, seen, chance = Keys(next_runs["gram"]), n, np.where(keep[at], after, before)
+        grams = stored(spark, _tally(docs, length, BitMap(runs)).where(F.col("n") >= least), "word-runs")
+        of_context = grams.groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"))
+        of_context = of_context.join(runs.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
+        rest = F.col("total") - F.col("followed") + smoothing
+        found = grams.join(runs.select(F.col("gram").alias("shorter"), F.col("chance").alias("before")), "shorter").join(of_context, "context")
+        found = stored(spark, found.withColumn("after", (F.col("n") + rest * F.col("before")) / (F.col("total") + smoothing)), "next-words")
+        gained = found.groupBy("context", "kinds", "total", "followed").agg(F.sum(F.col("n") * F.log(F.col("after") / F.col("before"))).alias("gained"))
+        kept = gained.where(F.col("gained") > gain * F.col("kinds")).select("context", F.col("total").alias("seen"), F.log10(rest / (F.col("total") + smoothing)).alias("unmet"))
+        kept = stored(spark, kept, "contexts")
+        found = stored(spark, found.join(kept.select("context", "unmet"), "context", "left").select("gram", "n", "before", "after", "unmet"), "chances")
+        # Every word behind a context is first taken as unmet there; a known next word makes up for it.
+        parts.append(kept.select(F.col("context").alias("gram"), F.col("seen").alias("n"), F.col("unmet").alias("weight")))
+        parts.append(found.where("unmet is not null").select("gram", "n", (F.log10(F.col("after") / F.col("before")) - F.col("unmet")).alias("weight")))
+        runs = found.select("gram", "n", F.when(F.col("unmet").isNull(), F.col("before")).otherwise(F.col("after")).alias("chance"))
+    weights = reduce(DataFrame.union, parts).groupBy("gram").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"))
+    tree.weights = stored(spark, weights, "run-weights")
+    tree.weighted = BitMap(tree.weights)
+    common = tree.weights.where(F.col("n") >= run_share * tokens).toArrow()
+    keys = common["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    tree.common_runs, tree.common_weights = Keys(keys[order]), common["weight"].to_numpy()[order]
     return tree
 
 
-def _scored(tree: SuffixTree, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each token: its count or -1 if it is not common, and its probability but for the root's part if it is not."""
-    count = np.full(len(tokens), -1, dtype=np.int64)
-    at, key = tree.common.find(tokens)
-    count[at] = tree.common_counts[key]
-    chance = np.where(count > 0, tree.root(count.astype(float)), 1.0)
-    for length, states in enumerate(tree.depths, start=1):
-        if len(tokens) <= length:
-            break
-        fits = words_of.in_one_text(first, length + 1)
-        at, state = states.contexts.find(_grams(tokens, length)[:-1])
-        at, state = at[fits[at]], state[fits[at]]
-        follows = np.zeros(len(tokens), dtype=np.int64)
-        known, gram = states.grams.find(_grams(tokens, length + 1))
-        follows[known + length] = states.counts[gram]
-        seen, rest = states.seen[state], states.seen[state] - states.followed[state]
-        at += length
-        chance[at] = (follows[at] + (rest + tree.smoothing) * chance[at]) / (seen + tree.smoothing)
-    return count, chance
+def _weighed(tree: SuffixTree, tokens: np.ndarray, first: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the common runs add to each text, and the other runs that may have a weight: how many in each text, and which."""
+    added, rows, others = np.zeros(len(first) - 1), [], []
+    for length in range(1, tree.depth + 2):
+        runs, other = _grams(tokens, length), words_of.in_one_text(first, length)
+        at, key = tree.common_runs.find(runs)
+        fits = other[at]
+        added += np.bincount(row[at[fits]], tree.common_weights[key[fits]], len(added))
+        other[at] = False
+        other &= tree.weighted.may_have(runs)
+        rows.append(row[: len(runs)][other])
+        others.append(runs[other])
+    rows = np.concatenate(rows)
+    return added, np.bincount(rows, minlength=len(added)), np.concatenate(others)[np.argsort(rows, kind="stable")]
 
 
 def scores(spark: SparkSession, docs: DataFrame, tree: SuffixTree, *keep: str) -> DataFrame:
@@ -197,24 +210,32 @@ def scores(spark: SparkSession, docs: DataFrame, tree: SuffixTree, *keep: str) -
     (log10 probability by word frequency alone) and score (by the tree). All
     unseen words count as one word. Null and empty texts are one end.
     """
-    item = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,rare:array<bigint>>"
-    local = SuffixTree(None, tree.tokens, tree.distinct, tree.discount, tree.common, tree.common_counts, tree.depths, tree.smoothing)
+    item = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,rare:array<bigint>,runs:array<bigint>>"
+    names = ["n_tokens", "n_known", "base_score", "score", "rare", "runs"]
+    local = replace(tree, counts=None, weights=None)
+
+    def lists(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values.view(np.int64)))
 
     @F.arrow_udf(item)
     def of(texts: pa.Array) -> pa.Array:
         parts = []
         for piece in words_of.pieces(texts, words_of.SPACED):
             tokens, first = _tokens(piece)
-            count, chance = _scored(local, tokens, first)
-            known = count > 0
             row = np.repeat(np.arange(piece.texts), np.diff(first))
-            base = np.bincount(row, np.log10(local.base(np.maximum(count, 0))) * known, piece.texts)
-            parts.append((np.diff(first), np.bincount(row, known, piece.texts).astype(np.int64), base, np.bincount(row, np.log10(chance), piece.texts), np.bincount(row, ~known, piece.texts).astype(np.int64), tokens[~known].view(np.int64)))
+            count = np.zeros(len(tokens), dtype=np.int64)
+            at, key = local.common.find(tokens)
+            count[at] = local.common_counts[key]
+            known = count > 0
+            total = lambda values: np.bincount(row, np.log10(values) * known, piece.texts)
+            added, n_runs, runs = _weighed(local, tokens, first, row)
+            n_known = np.bincount(row, known, piece.texts).astype(np.int64)
+            parts.append((np.diff(first), n_known, total(local.base(count)), total(local.root(np.maximum(count, 1))) + added, np.diff(first) - n_known, tokens[~known], n_runs, runs))
         if not parts:
-            return pa.array([], pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))]))
-        *columns, lengths, rare = (np.concatenate(c) for c in zip(*parts))
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(rare))
-        return pa.StructArray.from_arrays([*map(pa.array, columns), lists], ["n_tokens", "n_known", "base_score", "score", "rare"])
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            return pa.array([], pa.struct(list(zip(names, kinds))))
+        *columns, n_rare, rare, n_runs, runs = (np.concatenate(c) for c in zip(*parts))
+        return pa.StructArray.from_arrays([*map(pa.array, columns), lists(n_rare, rare), lists(n_runs, runs)], names)
 
     marked = docs.select(*keep, F.monotonically_increasing_id().alias("row"), of("text").alias("s")).select(*keep, "row", "s.*")
     marked = stored(spark, marked, "scored-texts")  # from here on a row keeps its number
@@ -224,5 +245,8 @@ def scores(spark: SparkSession, docs: DataFrame, tree: SuffixTree, *keep: str) -
         F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
         F.sum(F.col("times") * F.log10(tree.base(n))).alias("base"), F.sum(F.col("times") * F.log10(tree.root(n))).alias("root"),
     )
-    add = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
-    return marked.join(found, "row", "left").select(*keep, "n_tokens", add("n_known", "known"), add("base_score", "base"), add("score", "root"))
+    runs = marked.select("row", F.explode("runs").alias("gram")).join(tree.weights, "gram").groupBy("row").agg(F.sum("weight").alias("weight"))
+    add = lambda column, *more: sum((F.coalesce(m, F.lit(0)) for m in more), F.col(column)).alias(column)
+    return marked.join(found, "row", "left").join(runs, "row", "left").select(
+        *keep, "n_tokens", add("n_known", "known"), add("base_score", "base"), add("score", "root", "weight")
+    )

@@ -177,6 +177,14 @@ def test_language_model_counts_and_contexts(spark, docs):
     assert math.isclose(r[0].base_score, base, rel_tol=1e-9) and r[0].score > base + 1
 
 
+def test_language_model_learns_rare_pairs_in_a_large_corpus(spark):
+    rng = random.Random(2)
+    filler = [(" ".join(rng.choices("abcdefghij", k=1_000)),) for _ in range(600)]
+    tree = suffix_tree.train(spark, spark.createDataFrame([*filler, *[("a grey heron b",)] * 4], "text string"))
+    r = suffix_tree.scores(spark, spark.createDataFrame([(1, "grey heron"), (2, "heron grey")], "doc_id int, text string"), tree, "doc_id").orderBy("doc_id").collect()
+    assert math.isclose(r[0].base_score, r[1].base_score) and r[0].score > r[1].score + 2
+
+
 def test_personal_data_spans(spark):
     # Made-up contact data and credentials.
     text = "x.a@b.co_c@d.org 1.2.3.4.5 999.1.1.1, 4111 1111 1111 1111, 4111111111111112 +1 (555) 010-9999 +12"
