@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratings_lakehouse.llm import cover_tree, decontaminate, mixing, personal_data, sharding, simhash, suffix_tree, token_files, toxicity
+from ratings_lakehouse.llm import cover_tree, decontaminate, mixing, periodic_runs, personal_data, sharding, simhash, suffix_tree, token_files, toxicity
 from ratings_lakehouse.sources.tables import read_table
 from ratings_lakehouse.workspace import new_job_dir
 
@@ -85,3 +85,20 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and groups of all embeddings within cosine 0.9: vec_id, n_links, component_id, kept."""
     return cover_tree.near_vectors(spark, read_table(spark, sf_dir, "embeddings"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of docs (doc_id, text): doc_id, n_runs, start, length, period and exponent_milli of the longest, and two digests.
+
+    runs_sha256 covers a line `start,length,period` for each run, and
+    collapsed_sha256 the text in which each run is cut to its first period.
+    """
+    found = periodic_runs.periodic_runs(docs, "doc_id")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        "longest.start", (-F.col("longest.less")).alias("length"), "longest.period",
+        F.expr("-1000 * longest.less div longest.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

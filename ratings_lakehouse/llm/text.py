@@ -59,6 +59,18 @@ def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _power(_STEP_BACK, len(codes) + 1)[starts])
 
 
+class RunSums:
+    """Running sums of codes, to compare any runs of them at any time: of() gives equal runs equal numbers."""
+
+    def __init__(self, codes: np.ndarray):
+        self.sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * _power(_STEP, len(codes)), out=self.sums[1:])
+        self.back = _power(_STEP_BACK, len(codes) + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * self.back[starts]
+
+
 @dataclass
 class Words:
     """The words of some consecutive texts: their bytes, and the text each belongs to."""
