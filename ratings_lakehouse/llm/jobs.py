@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratings_lakehouse.llm import cover_tree, decontaminate, mixing, periodic_runs, personal_data, sharding, simhash, suffix_tree, token_files, toxicity
+from ratings_lakehouse.llm import bit_codes, cover_tree, decontaminate, mixing, periodic_runs, personal_data, prefix_trie, sharding, simhash, suffix_tree, token_files, toxicity
 from ratings_lakehouse.sources.tables import read_table
 from ratings_lakehouse.workspace import new_job_dir
 
@@ -102,3 +102,15 @@ def periodic_run_digests(docs: DataFrame) -> DataFrame:
         F.expr("-1000 * longest.less div longest.period").alias("exponent_milli"),
         F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def nearest_vector_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one: query_id, rank, vec_id, score."""
+    return bit_codes.nearest_vectors(spark, read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def prefix_trie_nodes(spark: SparkSession, turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the trie of conversations, with ends_sha256 over the ids of those that end at each node."""
+    trie = prefix_trie.prefix_trie(spark, turns, conversations)
+    digests = prefix_trie.end_digests(trie)
+    return trie.nodes.join(digests, ["conv_id", "depth"], "left").withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
