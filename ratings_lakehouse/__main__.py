@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh_p.add_argument("ratings_csv")
     refresh_p.add_argument("movies_csv")
     refresh_p.add_argument("publish_root")
-    refresh_p.add_argument("--run-id")
+    refresh_p.add_argument("--run-id", default="local-run")
     drops_p = sub.add_parser("archive-refresh", help="refresh every ZIP drop of a folder")
     drops_p.add_argument("drops_folder")
     drops_p.add_argument("publish_root")

@@ -8,23 +8,25 @@ checks the layer schemas, and only when everything passes overwrites the four
 published tables from staging. A failed gate leaves the published tables as
 they were. One audit row per run_id is written either way.
 
-Restarts: the staging folder is named by the run (run_id and run_ts). After a
-staged table is written, a small marker table records that it is complete
-(Spark's own ``_SUCCESS`` file is hidden from its file listing). A run started
-again reuses complete tables, rewrites incomplete ones and publishes all four
-from that one staging folder. Published tables therefore never mix
-two attempts, and a repeated run gives the same tables.
+Restarts: the staging folder is named by the run (run_id and run_ts). A small
+progress table in it records each staged table that is complete, and which input
+rows it was made from. A run started again over the same rows reuses complete
+tables, rewrites incomplete ones and publishes all four from that one staging
+folder. Published tables therefore never mix two attempts, and a repeated run
+gives the same tables. Raw ratings are read once: their number and fingerprint
+are taken while bronze is written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 import re
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +43,7 @@ from ratings_lakehouse.plans.runs import append_audit, audit_rows, run_context
 from ratings_lakehouse.plans.schema import DECLARED_LAYERS, require_conformance
 from ratings_lakehouse.sources.csv import read_movies_csv, read_ratings_csv
 from ratings_lakehouse.sources.parquet import overwrite_parquet, read_parquet
-from ratings_lakehouse.sources.presence import path_present, require_sources
+from ratings_lakehouse.sources.presence import require_sources
 
 # Published layer -> folder under the publish root.
 PUBLISHED_FOLDERS = {
@@ -53,6 +55,9 @@ PUBLISHED_FOLDERS = {
 LAYER_ORDER = list(PUBLISHED_FOLDERS)
 # Bronze rating rows that silver drops, published beside silver with their reason.
 QUARANTINE_FOLDER = "silver/rejected_ratings"
+# Tables with users can be published in one folder for each of these buckets of users.
+USER_BUCKET, USER_BUCKETS = "user_bucket", 64
+PROGRESS_SCHEMA = "table_name string, input string, noted_at long"
 
 _TYPES = {
     "bigint": T.LongType(), "double": T.DoubleType(), "string": T.StringType(),
@@ -63,6 +68,8 @@ LAYER_SCHEMAS = {
     for layer, cols in DECLARED_LAYERS.items()
 }
 
+CONTEXT_SCHEMA = "run_id string, trigger_source string, scheduled_at string, dag_id string, ratings_path string, movies_path string"
+
 OUTCOME_DDL = (
     "source_ratings_rows bigint, source_movies_rows bigint, bronze_ratings_rows bigint, "
     "bronze_movies_rows bigint, silver_rows bigint, gold_rows bigint, "
@@ -91,18 +98,14 @@ class RefreshOutcome:
         return spark.createDataFrame([values], OUTCOME_DDL)
 
 
-def run_key(params: RunParameters, run_id: str | None) -> str:
+def run_key(params: RunParameters, run_id: str) -> str:
     stamp = params.run_ts.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", f"{run_id or 'run'}-{stamp}")
+    return re.sub(r"[^A-Za-z0-9_.-]", "_", f"{run_id}-{stamp}")
 
 
-def _fingerprint(*inputs: DataFrame) -> str:
-    """A number that changes with any row of the inputs, whatever their order."""
-    sums = []
-    for df in inputs:
-        row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first()
-        sums += [str(row[0]), str(row[1] or 0)]
-    return hashlib.sha256("/".join(sums).encode()).hexdigest()[:16]
+def _fingerprint(columns: list[str]) -> list[Column]:
+    """Number of rows, and a sum that changes with any row, whatever their order."""
+    return [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).alias("sum")]
 
 
 def published_path(root: str, layer: str) -> str:
@@ -113,25 +116,54 @@ def read_published(spark: SparkSession, root: str, layer: str) -> DataFrame:
     return read_parquet(spark, published_path(root, layer), LAYER_SCHEMAS[layer])
 
 
-def _marker(path: str) -> str:
-    return path.rstrip("/") + ".complete"
+def _note(spark: SparkSession, staging: str, name: str, made_from: str | None) -> None:
+    """Record that a staged table is complete and what it was made from; None takes that back."""
+    row = spark.createDataFrame([(name, made_from, time.time_ns())], PROGRESS_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(os.path.join(staging, "progress"))
+
+
+def _staged_inputs(spark: SparkSession, staging: str) -> dict[str, str | None]:
+    """What each complete staged table was made from."""
+    noted = spark.read.schema(PROGRESS_SCHEMA).parquet(os.path.join(staging, "progress"))
+    return {row.table_name: row.input for row in noted.orderBy("noted_at").collect()}
+
+
+def staged_runs(spark: SparkSession, root: str) -> list[str]:
+    """Staging folders of all runs that refreshed ``root``."""
+    folder = os.path.join(root, "_staging")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    runs = files.select(F.regexp_extract("path", "/_staging/([^/]+)/", 1).alias("run")).distinct().orderBy("run")
+    return [os.path.join(folder, row.run) for row in runs.collect()]
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    """A staged table is complete when its marker table holds a committed file."""
-    return path_present(spark, _marker(path))
+def discard_staged(spark: SparkSession, staging: str) -> None:
+    """Empty the staged tables of a run, which stages its input anew if it is started again."""
+    for name in (*LAYER_ORDER, "rejected_ratings"):
+        _note(spark, staging, name, None)
+        overwrite_parquet(spark.range(0), os.path.join(staging, name))
 
 
-def _stage(df: DataFrame, path: str, name: str, stop_at: str | None) -> None:
-    if stop_at == f"during:{name}":
-        # A write cut short: some files land, the completion marker does not.
-        df.limit(1).write.mode("overwrite").parquet(path)
-        raise RefreshStopped(f"stopped while writing {name}")
-    overwrite_parquet(df, path)
-    spark = df.sparkSession
-    overwrite_parquet(spark.createDataFrame([(name,)], "table_name string"), _marker(path))
-    if stop_at == name:
-        raise RefreshStopped(f"stopped after writing {name}")
+def publish_staged(spark: SparkSession, staging: str, root: str, by_user: bool = False, stop_at: str | None = None) -> None:
+    """Overwrite the four published tables and the quarantine by the staged ones of a run.
+
+    ``by_user`` keeps each bucket of users in a folder of its own, so that later
+    erasures rewrite only the folders of their users.
+    """
+    targets = [(layer, published_path(root, layer)) for layer in LAYER_ORDER]
+    for name, path in [*targets, ("rejected_ratings", os.path.join(root, QUARANTINE_FOLDER))]:
+        table = spark.read.parquet(os.path.join(staging, name))
+        if by_user and "user_id" in table.columns:
+            bucketed = table.withColumn(USER_BUCKET, F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int"))
+            overwrite_parquet(bucketed.hint("rebalance", USER_BUCKET), path, [USER_BUCKET])
+        else:
+            overwrite_parquet(table, path)
+        if stop_at == f"publish:{name}":
+            raise RefreshStopped(f"stopped after publishing {name}")
+
+
+def _input_name(ratings: dict, movies: Row) -> str:
+    """Identifies the input rows of a run; starts with the number of ratings."""
+    return "/".join(str(v or 0) for v in (ratings.get("rows"), ratings.get("sum"), *movies))
 
 
 def full_refresh(
@@ -140,52 +172,79 @@ def full_refresh(
     movie_lines: DataFrame,
     root: str,
     params: RunParameters | None = None,
-    run_id: str | None = None,
+    run_id: str = "local-run",
     triggers: DataFrame | None = None,
     stop_at: str | None = None,
     raise_on_failure: bool = False,
+    *,
+    ratings_path: str | None = None,
+    movies_path: str | None = None,
+    by_user: bool = False,
 ) -> RefreshOutcome:
     """Refresh the published layers under ``root`` from raw rating and movie lines.
 
+    The run's audit row takes its trigger from the row of ``triggers`` with this
+    run_id, if there is one, and its input locations from ``ratings_path`` and
+    ``movies_path``. ``by_user`` publishes tables with users in buckets of users.
     ``stop_at`` names a point at which to stop, for restart testing: a layer
     name (after its staged write), ``during:<layer>``, or ``publish:<layer>``.
     """
     params = params or RunParameters()
-    # Staged tables are only taken up again by a run over the same input rows.
-    key = f"{run_key(params, run_id)}-{_fingerprint(rating_lines, movie_lines)}"
-    staging = os.path.join(root, "_staging", key)
+    staging = os.path.join(root, "_staging", run_key(params, run_id))
 
     def staged(name: str) -> str:
         return os.path.join(staging, name)
 
-    # 1. bronze ratings
-    if not _complete(spark, staged("bronze_ratings")):
-        _stage(layer_ops.bronze_ratings(rating_lines, params.run_ts), staged("bronze_ratings"),
-               "bronze_ratings", stop_at)
+    _note(spark, staging, "run", run_id)
+    done = _staged_inputs(spark, staging)
+
+    def stage(df: DataFrame, folder: str, name: str, made_from: Callable[[], str]) -> str:
+        if done.get(folder):
+            _note(spark, staging, folder, None)
+        if stop_at == f"during:{name}":
+            # A write cut short: some files land, but nothing says that they are complete.
+            df.limit(1).write.mode("overwrite").parquet(staged(folder))
+            raise RefreshStopped(f"stopped while writing {name}")
+        overwrite_parquet(df, staged(folder))
+        _note(spark, staging, folder, made_from())
+        if stop_at == name:
+            raise RefreshStopped(f"stopped after writing {name}")
+        return made_from()
+
+    # 1. bronze ratings. Staged tables are only taken up again by a run over the same input rows.
+    movies_seen = movie_lines.agg(*_fingerprint(movie_lines.columns)).first()
+    source = done.get("bronze_ratings")
+    if source is None or source != _input_name(rating_lines.agg(*_fingerprint(rating_lines.columns)).first().asDict(), movies_seen):
+        seen = Observation()
+        lines = rating_lines.observe(seen, *_fingerprint(rating_lines.columns))
+        source = stage(layer_ops.bronze_ratings(lines, params.run_ts), "bronze_ratings", "bronze_ratings",
+                       lambda: _input_name(seen.get, movies_seen))
+
+    def complete(name: str) -> bool:
+        return done.get(name) == source
 
     # 2. bronze movies
-    if not _complete(spark, staged("bronze_movies")):
-        _stage(layer_ops.bronze_movies(movie_lines, params.run_ts), staged("bronze_movies"),
-               "bronze_movies", stop_at)
+    if not complete("bronze_movies"):
+        stage(layer_ops.bronze_movies(movie_lines, params.run_ts), "bronze_movies", "bronze_movies", lambda: source)
 
     def stored(layer: str) -> DataFrame:
         return read_parquet(spark, staged(layer), LAYER_SCHEMAS[layer])
 
     # 3. silver from stored bronze: the range filter reaches the Parquet scan
-    if not _complete(spark, staged("silver_ratings_enriched")):
+    if not complete("silver_ratings_enriched"):
         silver = layer_ops.silver_enriched(stored("bronze_ratings"), stored("bronze_movies"))
-        _stage(silver, staged("silver_ratings_enriched"), "silver", stop_at)
+        stage(silver, "silver_ratings_enriched", "silver", lambda: source)
 
     # 3b. the rows silver drops, quarantined beside it
-    if not _complete(spark, staged("rejected_ratings")):
+    if not complete("rejected_ratings"):
         from ratings_lakehouse.plans.profiles import rejected_ratings
 
-        _stage(rejected_ratings(stored("bronze_ratings")), staged("rejected_ratings"), "rejected", stop_at)
+        stage(rejected_ratings(stored("bronze_ratings")), "rejected_ratings", "rejected", lambda: source)
 
     # 4. gold from stored silver
-    if not _complete(spark, staged("gold_movie_daily_metrics")):
+    if not complete("gold_movie_daily_metrics"):
         gold = layer_ops.gold_daily_metrics(stored("silver_ratings_enriched"))
-        _stage(gold, staged("gold_movie_daily_metrics"), "gold", stop_at)
+        stage(gold, "gold_movie_daily_metrics", "gold", lambda: source)
 
     # 5. measure the staged tables and evaluate the gate
     tables = {layer: stored(layer) for layer in LAYER_ORDER}
@@ -194,6 +253,7 @@ def full_refresh(
     metrics_df = run_metrics(
         rating_lines, movie_lines, tables["bronze_ratings"], tables["bronze_movies"],
         tables["silver_ratings_enriched"], tables["gold_movie_daily_metrics"], params.as_of,
+        source_ratings_rows=int(source.split("/")[0]),
     )
     metrics = metrics_df.first()
     if metrics["source_ratings_rows"] != metrics["bronze_ratings_rows"]:
@@ -206,20 +266,17 @@ def full_refresh(
 
     # 6. publish all four from this staging folder, only on a pass
     if passed:
-        for layer in LAYER_ORDER:
-            overwrite_parquet(tables[layer], published_path(root, layer))
-            if stop_at == f"publish:{layer}":
-                raise RefreshStopped(f"stopped after publishing {layer}")
-        overwrite_parquet(spark.read.parquet(staged("rejected_ratings")),
-                          os.path.join(root, QUARANTINE_FOLDER))
-
-    # 7. one audit row per run_id (a run without an id is named by its load time)
-    if triggers is None:
-        triggers = spark.createDataFrame([], "run_id string, trigger_source string, "
-                                         "scheduled_at string, dag_id string, "
-                                         "ratings_path string, movies_path string")
-    append_audit(audit_rows(run_context(triggers, run_id or run_key(params, None)), params.run_ts,
-                            metrics_row), os.path.join(root, "_audit"))
+        publish_staged(spark, staging, root, by_user, stop_at)
+
+    # 7. one audit row per run_id
+    recorded = spark.createDataFrame([(run_id, None, None, None, None, None)], CONTEXT_SCHEMA)
+    context = run_context(recorded if triggers is None else triggers, run_id)
+    context = context.withColumns({
+        "trigger_source": F.coalesce("trigger_source", F.lit("local-trigger")),
+        "ratings_path": F.coalesce(F.lit(ratings_path), "ratings_path"),
+        "movies_path": F.coalesce(F.lit(movies_path), "movies_path"),
+    })
+    append_audit(audit_rows(context, params.run_ts, metrics_row), os.path.join(root, "_audit"))
 
     outcome = RefreshOutcome(metrics, report, passed, staging, root)
     if not passed and raise_on_failure:
@@ -233,21 +290,15 @@ def full_refresh_from_csv(
     movies_csv: str,
     root: str,
     params: RunParameters | None = None,
-    run_id: str | None = None,
+    run_id: str = "local-run",
     triggers: DataFrame | None = None,
     raise_on_failure: bool = True,
 ) -> RefreshOutcome:
     """The refresh as one entry point over CSV exports: inputs must exist, ratings first."""
     require_sources(spark, ratings_csv, movies_csv)
-    if triggers is None:
-        params = params or RunParameters()
-        triggers = spark.createDataFrame(
-            [(run_id or run_key(params, None), None, None, None, ratings_csv, movies_csv)],
-            "run_id string, trigger_source string, scheduled_at string, dag_id string, ratings_path string, movies_path string",
-        )
     return full_refresh(
-        spark, read_ratings_csv(spark, ratings_csv), read_movies_csv(spark, movies_csv), root,
-        params, run_id, triggers, raise_on_failure=raise_on_failure,
+        spark, read_ratings_csv(spark, ratings_csv), read_movies_csv(spark, movies_csv), root, params, run_id, triggers,
+        raise_on_failure=raise_on_failure, ratings_path=ratings_csv, movies_path=movies_csv,
     )
 
 
@@ -297,7 +348,8 @@ def full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     from ratings_lakehouse.workspace import new_job_dir
 
     ratings, movies = _raw(spark, folder)
-    outcome = full_refresh(spark, ratings, movies, new_job_dir(spark, "full_refresh"))
+    outcome = full_refresh(spark, ratings, movies, new_job_dir(spark, "full_refresh"),
+                           ratings_path=f"{folder}/rating_lines.parquet", movies_path=f"{folder}/movie_lines.parquet")
     return outcome.as_dataframe(spark)
 
 

@@ -13,10 +13,12 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +30,42 @@ RATINGS_CSV_COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 MOVIES_CSV_COLUMNS = ["movieId", "title", "genres"]
 
 
+@contextmanager
+def _one_file_per_task(spark: SparkSession) -> Iterator[None]:
+    """Plan scans so that each task gets one whole file, and hands over few lines at a time."""
+    wanted = {"spark.sql.files.maxPartitionBytes": str(1 << 50), "spark.sql.files.openCostInBytes": str(1 << 50), "spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first line that isn't blank; the rest of the file is not asked for."""
+    for batch in batches:
+        for at, line in enumerate(batch["value"].to_pylist()):
+            if line.strip(" "):
+                yield batch.slice(at, 1)
+                return
+
+
 def files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """The files under ``paths``, grouped by the column names in their first line; files without lines are left out."""
-    lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), "value",
-    )
-    # A task reads a file's lines in order, so the first one has the smallest number.
-    firsts = lines.where((F.col("block") == 0) & (F.trim("value") != "")).groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    """The files under ``paths``, grouped by the column names in their first line; files without lines are left out.
+
+    A task stops reading its file at that line.
+    """
+    lines = spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias("file"), "value")
+    firsts = lines.mapInArrow(_first_line, "file string, value string").groupBy(F.col("value").alias("header")).agg(F.sort_array(F.collect_list("file")).alias("files"))
     found = defaultdict(list)
-    for row in firsts.orderBy("file").toLocalIterator():
+    with _one_file_per_task(spark):
+        rows = firsts.collect()
+    for row in sorted(rows, key=lambda r: r.files):
         names = next(csv.reader([row.header.lstrip("\ufeff")]))
-        found[tuple(name.strip() for name in names)].append(unquote(row.file))
+        found[tuple(name.strip() for name in names)] += map(unquote, row.files)
     return found
 
 
