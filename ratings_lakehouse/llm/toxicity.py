@@ -132,11 +132,12 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, *, most_rows:
     At most about `most_rows` labelled rows are used, chosen by a hash of
     doc_id; more would not change the model much. Of the terms of toxic texts
     it keeps the `most_terms` whose presence tells most about the label.
-    Labels that are null are left out. Without labels every score is one half.
+    Labels that are null are left out. Without labels of both kinds there is
+    nothing to learn: the model has no terms, and every score is one half.
     """
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     part = min(1.0, most_rows / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen = labels.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53)) < part).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     # `most_rows` pairs of numbers at most, so it is safe to copy to every task.
     sample = stored(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "labelled-sample")
     none = FactorizationMachine(np.zeros(0, np.uint64), 0.0, np.zeros(0), np.zeros((0, factors)))
@@ -146,7 +147,7 @@ def train(spark: SparkSession, docs: DataFrame, labels: DataFrame, *, most_rows:
     terms = np.sort(rows["term"].to_numpy(np.int64).view(np.uint64))
     found = stored(spark, sample.select("toxic", _terms_of(F.col("text"), terms).alias("terms")), "labelled-terms")
     n, toxic = found.agg(F.count("*"), F.sum("toxic")).first()
-    if not n:
+    if not n or toxic in (0, n):
         return none
     seen = found.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
     # The squared gap to the count expected of an unrelated term, in units of its variance.
