@@ -17,8 +17,13 @@ from ratings_lakehouse.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a model trained on the folder's labels does not call toxic."""
+    """The documents that a model trained on the folder's labels does not call toxic.
+
+    Labels that teach nothing, as there are none or all are alike, reject nothing.
+    """
     model = toxicity.train(spark, docs, read_table(spark, sf_dir, "labels"))
+    if not len(model.terms):
+        return docs
     return docs.where(toxicity.toxicity(F.col("text"), model) < TOXIC_FROM)
 
 
