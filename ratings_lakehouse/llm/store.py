@@ -21,6 +21,14 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def emptied(spark: SparkSession, *tables: DataFrame) -> None:
+    """Give back the space of tables that stored() returned in this run and that nothing reads any more."""
+    for table in tables:
+        files = table.inputFiles()
+        if files:
+            spark.range(0).write.mode("overwrite").parquet(os.path.dirname(files[0]))
+
+
 def with_positions(spark: SparkSession, df: DataFrame, order: list, name: str) -> DataFrame:
     """df with its 0-based rank in the given order as the long column position.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratings_lakehouse.llm import text as words_of
-from ratings_lakehouse.llm.store import stored
+from ratings_lakehouse.llm.store import emptied, stored
 
 #: Stands for the end of a text in place of a word's hash.
 END = np.uint64(0xE0D)
@@ -143,7 +143,7 @@ def _sorted(rows, key: str) -> dict[str, np.ndarray]:
 
 
 def train(
-    spark: SparkSession, docs: DataFrame, *, depth: int = 2, least: int = 2, run_share: float = 1e-5, word_share: float = 5e-7, gain: float = 4.0, smoothing: float = 2.0
+    spark: SparkSession, docs: DataFrame, *, depth: int = 2, least: int = 2, run_share: float = 1e-6, word_share: float = 5e-7, gain: float = 4.0, smoothing: float = 2.0
 ) -> SuffixTree:
     """Learn from the whole texts of docs (text); A-Z count as a-z, null is an empty text.
 
@@ -161,24 +161,30 @@ def train(
 
     # chance is that of the last word of a run, given the others.
     runs = counts.where(F.col("n") >= least).select(F.col("word").alias("gram"), "n", tree.root(F.col("n")).cast("double").alias("chance"))
-    parts = []
+    parts, made = [], []
     for length in range(2, depth + 2):
         grams = stored(spark, _tally(docs, length, BitMap(runs)).where(F.col("n") >= least), "word-runs")
         of_context = grams.groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"))
         of_context = of_context.join(runs.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
         rest = F.col("total") - F.col("followed") + smoothing
         found = grams.join(runs.select(F.col("gram").alias("shorter"), F.col("chance").alias("before")), "shorter").join(of_context, "context")
-        found = stored(spark, found.withColumn("after", (F.col("n") + rest * F.col("before")) / (F.col("total") + smoothing)), "next-words")
-        gained = found.groupBy("context", "kinds", "total", "followed").agg(F.sum(F.col("n") * F.log(F.col("after") / F.col("before"))).alias("gained"))
+        following = stored(spark, found.withColumn("after", (F.col("n") + rest * F.col("before")) / (F.col("total") + smoothing)), "next-words")
+        emptied(spark, grams)
+        gained = following.groupBy("context", "kinds", "total", "followed").agg(F.sum(F.col("n") * F.log(F.col("after") / F.col("before"))).alias("gained"))
         kept = gained.where(F.col("gained") > gain * F.col("kinds")).select("context", F.col("total").alias("seen"), F.log10(rest / (F.col("total") + smoothing)).alias("unmet"))
         kept = stored(spark, kept, "contexts")
-        found = stored(spark, found.join(kept.select("context", "unmet"), "context", "left").select("gram", "n", "before", "after", "unmet"), "chances")
         # Every word behind a context is first taken as unmet there; a known next word makes up for it.
+        chance = F.when(F.col("unmet").isNull(), F.col("before")).otherwise(F.col("after")).alias("chance")
+        found = following.join(kept.select("context", "unmet"), "context", "left").select("gram", "n", chance, (F.log10(F.col("after") / F.col("before")) - F.col("unmet")).alias("weight"))
+        found = stored(spark, found, "chances")
+        emptied(spark, following)
         parts.append(kept.select(F.col("context").alias("gram"), F.col("seen").alias("n"), F.col("unmet").alias("weight")))
-        parts.append(found.where("unmet is not null").select("gram", "n", (F.log10(F.col("after") / F.col("before")) - F.col("unmet")).alias("weight")))
-        runs = found.select("gram", "n", F.when(F.col("unmet").isNull(), F.col("before")).otherwise(F.col("after")).alias("chance"))
+        parts.append(found.where("weight is not null").select("gram", "n", "weight"))
+        made += [kept, found]
+        runs = found.select("gram", "n", "chance")
     weights = reduce(DataFrame.union, parts).groupBy("gram").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"))
     tree.weights = stored(spark, weights, "run-weights")
+    emptied(spark, *made)
     tree.weighted = BitMap(tree.weights)
     common = tree.weights.where(F.col("n") >= run_share * tokens).toArrow()
     keys = common["gram"].to_numpy().view(np.uint64)
