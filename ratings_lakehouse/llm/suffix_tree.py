@@ -30,7 +30,7 @@ from ratings_lakehouse.llm.store import emptied, stored
 END = np.uint64(0xE0D)
 #: Partial counts that a task holds before it sums them up.
 HELD = 2_000_000
-TALLY = "gram bigint, context bigint, shorter bigint, n bigint"
+TALLY = "context bigint, shorter bigint, n bigint"
 
 
 class Keys:
@@ -96,34 +96,46 @@ def _tokens(piece: words_of.Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(piece.hashes(), piece.first[1:], END), piece.first + np.arange(piece.texts + 1)
 
 
+def _pair(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The hash of a run, from those of the run without its last word and of the run without its first."""
+    return words_of.mix(context * np.uint64(0x9E3779B97F4A7C15) + shorter)
+
+
 def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
-    return tokens if length == 1 else words_of.gram_hashes(tokens, length)
+    """Hashes of each `length` consecutive tokens."""
+    for _ in range(length - 1):
+        tokens = _pair(tokens[:-1], tokens[1:])
+    return tokens
 
 
 def _tally(docs: DataFrame, length: int, common: BitMap | None) -> DataFrame:
-    """Counts of each `length` consecutive tokens; if common is given, of those whose two shorter runs may be in it."""
+    """How often each run of `length` tokens occurs, by the two runs a token shorter that make it up.
+
+    If common is given, only runs whose two shorter ones may be in it count. A
+    single token stands in the column shorter.
+    """
 
     def summed(rows: list[np.ndarray]) -> list[np.ndarray]:
-        gram, at, back = np.unique(rows[0], return_index=True, return_inverse=True)
-        return [gram, rows[1][at], rows[2][at], np.bincount(back, rows[3], len(gram)).astype(np.int64)]
+        _, at, back = np.unique(_pair(rows[0], rows[1]), return_index=True, return_inverse=True)
+        return [rows[0][at], rows[1][at], np.bincount(back, rows[2], len(at)).astype(np.int64)]
 
     def batch(rows: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in rows], ["gram", "context", "shorter", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in rows], ["context", "shorter", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
         for texts in batches:
             for piece in words_of.pieces(texts["text"], words_of.SPACED):
                 tokens, first = _tokens(piece)
-                grams = _grams(tokens, length)
-                use = np.flatnonzero(words_of.in_one_text(first, length))
-                context = shorter = np.zeros(len(grams), np.uint64)
-                if common is not None:
+                if length == 1:
+                    context, shorter = np.zeros(len(tokens), np.uint64), tokens
+                else:
                     runs = _grams(tokens, length - 1)
                     known = common.may_have(runs)
+                    use = np.flatnonzero(words_of.in_one_text(first, length))
                     use = use[known[use] & known[use + 1]]
-                    context, shorter = runs[:-1], runs[1:]
-                held.append(summed([grams[use], context[use], shorter[use], np.ones(len(use), np.int64)]))
+                    context, shorter = runs[use], runs[use + 1]
+                held.append(summed([context, shorter, np.ones(len(context), np.int64)]))
                 if sum(len(h[0]) for h in held) > HELD:
                     held = [summed([np.concatenate(c) for c in zip(*held)])]
                     if len(held[0][0]) > HELD // 2:
@@ -131,8 +143,17 @@ def _tally(docs: DataFrame, length: int, common: BitMap | None) -> DataFrame:
         if held:
             yield batch(summed([np.concatenate(c) for c in zip(*held)]))
 
-    parts = docs.select("text").mapInArrow(count, TALLY)
-    return parts.groupBy("gram").agg(F.sum("n").alias("n"), F.min("context").alias("context"), F.min("shorter").alias("shorter"))
+    return docs.select("text").mapInArrow(count, TALLY).groupBy("context", "shorter").agg(F.sum("n").alias("n"))
+
+
+def _gram() -> Column:
+    """The hash of a counted run."""
+
+    @F.arrow_udf("bigint")
+    def of(context: pa.Array, shorter: pa.Array) -> pa.Array:
+        return pa.array(_pair(context.to_numpy().view(np.uint64), shorter.to_numpy().view(np.uint64)).view(np.int64))
+
+    return of("context", "shorter")
 
 
 def _sorted(rows, key: str) -> dict[str, np.ndarray]:
@@ -153,7 +174,7 @@ def train(
     log-likelihood for each of them. Runs from `run_share` and words from
     `word_share` of all tokens on are copied to the tasks.
     """
-    counts = stored(spark, _tally(docs, 1, None).select(F.col("gram").alias("word"), "n"), "word-counts")
+    counts = stored(spark, _tally(docs, 1, None).select(F.col("shorter").alias("word"), "n"), "word-counts")
     tokens, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     words = _sorted(counts.where(F.col("n") >= max(2, word_share * tokens)).toArrow(), "word")
     discount = once / (once + 2 * twice) if once and twice else 0.5
@@ -163,7 +184,7 @@ def train(
     runs = counts.where(F.col("n") >= least).select(F.col("word").alias("gram"), "n", tree.root(F.col("n")).cast("double").alias("chance"))
     parts, made = [], []
     for length in range(2, depth + 2):
-        grams = stored(spark, _tally(docs, length, BitMap(runs)).where(F.col("n") >= least), "word-runs")
+        grams = stored(spark, _tally(docs, length, BitMap(runs)).where(F.col("n") >= least).withColumn("gram", _gram()), "word-runs")
         of_context = grams.groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"))
         of_context = of_context.join(runs.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
         rest = F.col("total") - F.col("followed") + smoothing
@@ -245,11 +266,10 @@ def scores(spark: SparkSession, docs: DataFrame, tree: SuffixTree, *keep: str) -
 
     marked = docs.select(*keep, F.monotonically_increasing_id().alias("row"), of("text").alias("s")).select(*keep, "row", "s.*")
     marked = stored(spark, marked, "scored-texts")  # from here on a row keeps its number
-    rare = marked.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
+    rare = marked.select("row", F.explode("rare").alias("word"))
     n = F.coalesce("n", F.lit(0))
     found = rare.join(tree.counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("known"),
-        F.sum(F.col("times") * F.log10(tree.base(n))).alias("base"), F.sum(F.col("times") * F.log10(tree.root(n))).alias("root"),
+        F.count_if(n > 0).alias("known"), F.sum(F.log10(tree.base(n))).alias("base"), F.sum(F.log10(tree.root(n))).alias("root"),
     )
     runs = marked.select("row", F.explode("runs").alias("gram")).join(tree.weights, "gram").groupBy("row").agg(F.sum("weight").alias("weight"))
     add = lambda column, *more: sum((F.coalesce(m, F.lit(0)) for m in more), F.col(column)).alias(column)
