@@ -101,11 +101,10 @@ def _replace_groups(
     return write
 
 
-def read_replaced(spark: SparkSession, root: str, table: str, columns: Sequence[str]) -> DataFrame:
-    path = os.path.join(root, table)
-    if not path_present(spark, path):
-        return None
-    return spark.read.parquet(path).select(*columns)
+def read_replaced(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """The stored rows of a stream's table; none if it has not written any yet."""
+    empty, path = spark.createDataFrame([], schema), os.path.join(root, table)
+    return spark.read.parquet(path).select(*empty.columns) if path_present(spark, path) else empty
 
 
 # ---------------------------------------------------------------- bronze ingest
@@ -168,7 +167,7 @@ def streaming_dedup_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
     root = new_job_dir(spark, "streaming_dedup")
     run_to_end(start_dedup(spark, table_stream(spark, folder), root, default_state_partitions(spark)))
-    return read_replaced(spark, root, "lines", [*RAW_KEYS, "source_file", "landed_at"])
+    return read_replaced(spark, root, "lines", "userId string, movieId string, rating string, timestamp string, source_file string, landed_at timestamp")
 
 
 # ---------------------------------------------------------------- daily gold
@@ -208,8 +207,8 @@ def start_gold_daily(
 
 
 def read_gold_state(spark: SparkSession, root: str, table: str = "gold_state") -> DataFrame:
-    state = read_replaced(spark, root, table, [*GOLD_KEYS, "ratings_count", "rating_micro_sum",
-                                               "min_rating", "max_rating"])
+    state = read_replaced(spark, root, table, "rating_date date, movie_id long, title string, ratings_count long, "
+                          "rating_micro_sum long, min_rating double, max_rating double")
     return finalize_state(state, GOLD_KEYS).select(*GOLD_COLUMNS)
 
 
@@ -354,7 +353,7 @@ def start_hourly_counts(
 
 
 def read_hourly(spark: SparkSession, root: str) -> DataFrame:
-    rows = read_replaced(spark, root, "hourly", ["window_start", "movie_id", "ratings_count", "rating_micro_sum"])
+    rows = read_replaced(spark, root, "hourly", "window_start timestamp, movie_id long, ratings_count long, rating_micro_sum long")
     return rows.select(
         "window_start", "movie_id", "ratings_count",
         mean_half_up("rating_micro_sum", "ratings_count").alias("avg_rating"),
