@@ -21,7 +21,6 @@ from ratings_lakehouse.operators.aggregate import GOLD_COLUMNS, GOLD_KEYS
 from ratings_lakehouse.plans import layers as layer_ops
 from ratings_lakehouse.plans.layers import LAYERS_CTE_SQL
 from ratings_lakehouse.plans.refresh import (
-    LAYER_ORDER,
     LAYER_SCHEMAS,
     QUARANTINE_FOLDER,
     USER_BUCKET,
