@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 from ratings_lakehouse.workspace import new_job_dir
 
 
+#: Lets Spark delete the shuffle files of a query as soon as it has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """df written once as Parquet under the session's shared folder, and read from there.
 
-    What follows starts from the files: nothing before them runs twice, and a
-    lost executor costs no more than the tasks it had.
+    What follows starts from the files: nothing before them runs twice, a lost
+    executor costs no more than the tasks it had, and the shuffle files that
+    led to them are deleted.
     """
     path = os.path.join(new_job_dir(spark, name), "table")
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
