@@ -20,17 +20,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratings_lakehouse.llm import text as words_of
-from ratings_lakehouse.llm.store import emptied, stored
+from ratings_lakehouse.llm.store import stored
 
 #: Stands for the end of a text in place of a word's hash.
 END = np.uint64(0xE0D)
-#: Partial counts that a task holds before it sums them up.
-HELD = 2_000_000
-TALLY = "context bigint, shorter bigint, n bigint"
+#: Runs that a task holds before it adds up equal ones and passes them on.
+HELD = 4_000_000
+#: Tokens of the corpus for each group in which the runs of all tasks are added up.
+GROUP_TOKENS = 2_000_000
 
 
 class Keys:
@@ -71,7 +72,7 @@ class SuffixTree:
     discount: float
     common: Keys
     common_counts: np.ndarray
-    weights: DataFrame | None = None  #: (gram, n, weight) of every run of words that changes a probability
+    weights: DataFrame | None = None  #: (gram, n, weight) of the less common runs of words that change a probability; weights of one run add up
     weighted: BitMap | None = None
     common_runs: Keys | None = None
     common_weights: np.ndarray | None = None
@@ -108,52 +109,81 @@ def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
     return tokens
 
 
-def _tally(docs: DataFrame, length: int, common: BitMap | None) -> DataFrame:
-    """How often each run of `length` tokens occurs, by the two runs a token shorter that make it up.
+def _summed(context: np.ndarray, shorter: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Equal runs added up: their hashes in ascending order, and the columns."""
+    grams = _pair(context, shorter)
+    order = np.argsort(grams)
+    grams = grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+    total = np.add.reduceat(n[order], first) if len(first) else n
+    return grams[first], context[order[first]], shorter[order[first]], total
 
-    If common is given, only runs whose two shorter ones may be in it count. A
-    single token stands in the column shorter.
-    """
 
-    def summed(rows: list[np.ndarray]) -> list[np.ndarray]:
-        _, at, back = np.unique(_pair(rows[0], rows[1]), return_index=True, return_inverse=True)
-        return [rows[0][at], rows[1][at], np.bincount(back, rows[2], len(at)).astype(np.int64)]
+def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names.split())
+
 
-    def batch(rows: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in rows], ["context", "shorter", "n"])
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """How often each token occurs: word, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = []
+        words, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for texts in batches:
             for piece in words_of.pieces(texts["text"], words_of.SPACED):
-                tokens, first = _tokens(piece)
-                if length == 1:
-                    context, shorter = np.zeros(len(tokens), np.uint64), tokens
-                else:
-                    runs = _grams(tokens, length - 1)
-                    known = common.may_have(runs)
-                    use = np.flatnonzero(words_of.in_one_text(first, length))
-                    use = use[known[use] & known[use + 1]]
-                    context, shorter = runs[use], runs[use + 1]
-                held.append(summed([context, shorter, np.ones(len(context), np.int64)]))
-                if sum(len(h[0]) for h in held) > HELD:
-                    held = [summed([np.concatenate(c) for c in zip(*held)])]
-                    if len(held[0][0]) > HELD // 2:
-                        yield batch(held.pop())
-        if held:
-            yield batch(summed([np.concatenate(c) for c in zip(*held)]))
+                more, back = np.unique(np.concatenate([words, _tokens(piece)[0]]), return_inverse=True)
+                n = np.bincount(back, np.concatenate([n, np.ones(len(back) - len(words), np.int64)])).astype(np.int64)
+                words = more
+                if len(words) > HELD:
+                    yield _batch("word n", words, n)
+                    words, n = words[:0], n[:0]
+        yield _batch("word n", words, n)
 
-    return docs.select("text").mapInArrow(count, TALLY).groupBy("context", "shorter").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _gram() -> Column:
-    """The hash of a counted run."""
+def _run_counts(docs: DataFrame, length: int, known: BitMap, least: int, groups: int) -> DataFrame:
+    """The runs of `length` tokens that occur `least` times: gram, context (without its last token), shorter (without its first), n.
+
+    Only runs whose two shorter ones may be in known count. Most runs of a
+    corpus occur once, so they are shuffled as lists sorted by context, which
+    take a third of the space of rows. Runs are dealt by hash into `groups`
+    even groups, and a task sends a run that it has often only once.
+    """
 
-    @F.arrow_udf("bigint")
-    def of(context: pa.Array, shorter: pa.Array) -> pa.Array:
-        return pa.array(_pair(context.to_numpy().view(np.uint64), shorter.to_numpy().view(np.uint64)).view(np.int64))
+    def lists(context: list[np.ndarray], shorter: list[np.ndarray]) -> pa.RecordBatch:
+        context, shorter = np.concatenate(context), np.concatenate(shorter)
+        grams, context, shorter, n = _summed(context, shorter, np.ones(len(context), np.int64))
+        group = (grams % np.uint64(groups)).astype(np.int64)
+        order = np.lexsort((context, group))
+        sizes = np.bincount(group, minlength=groups)
+        ends = pa.array(np.append(0, np.cumsum(sizes[sizes > 0])), pa.int32())
+        columns = [pa.ListArray.from_arrays(ends, pa.array(c[order].view(np.int64))) for c in (context, shorter, n)]
+        return pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(sizes)), *columns], ["part", "context", "shorter", "n"])
 
-    return of("context", "shorter")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple[list, list] = [], []
+        for texts in batches:
+            for piece in words_of.pieces(texts["text"], words_of.SPACED):
+                tokens, first = _tokens(piece)
+                runs = _grams(tokens, length - 1)
+                fits = known.may_have(runs)
+                use = np.flatnonzero(words_of.in_one_text(first, length) & fits[:-1] & fits[1:])
+                held[0].append(runs[use])
+                held[1].append(runs[use + 1])
+                if sum(map(len, held[0])) > HELD:
+                    yield lists(*held)
+                    held = [], []
+        if held[0]:
+            yield lists(*held)
+
+    def add_up(group: pa.Table) -> pa.Table:
+        flat = [group[c].combine_chunks().flatten().to_numpy() for c in ("context", "shorter", "n")]
+        columns = _summed(flat[0].view(np.uint64), flat[1].view(np.uint64), flat[2])
+        often = columns[3] >= least
+        return pa.Table.from_batches([_batch("gram context shorter n", *(c[often] for c in columns))])
+
+    parts = docs.select("text").mapInArrow(count, "part bigint, context array<bigint>, shorter array<bigint>, n array<bigint>")
+    return parts.groupBy("part").applyInArrow(add_up, "gram bigint, context bigint, shorter bigint, n bigint")
 
 
 def _sorted(rows, key: str) -> dict[str, np.ndarray]:
@@ -174,7 +204,7 @@ def train(
     log-likelihood for each of them. Runs from `run_share` and words from
     `word_share` of all tokens on are copied to the tasks.
     """
-    counts = stored(spark, _tally(docs, 1, None).select(F.col("shorter").alias("word"), "n"), "word-counts")
+    counts = stored(spark, _word_counts(docs), "word-counts")
     tokens, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     words = _sorted(counts.where(F.col("n") >= max(2, word_share * tokens)).toArrow(), "word")
     discount = once / (once + 2 * twice) if once and twice else 0.5
@@ -182,35 +212,30 @@ def train(
 
     # chance is that of the last word of a run, given the others.
     runs = counts.where(F.col("n") >= least).select(F.col("word").alias("gram"), "n", tree.root(F.col("n")).cast("double").alias("chance"))
-    parts, made = [], []
+    weights = []
+    followers = Window.partitionBy("context")
     for length in range(2, depth + 2):
-        grams = stored(spark, _tally(docs, length, BitMap(runs)).where(F.col("n") >= least).withColumn("gram", _gram()), "word-runs")
-        of_context = grams.groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"))
-        of_context = of_context.join(runs.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
-        rest = F.col("total") - F.col("followed") + smoothing
-        found = grams.join(runs.select(F.col("gram").alias("shorter"), F.col("chance").alias("before")), "shorter").join(of_context, "context")
-        following = stored(spark, found.withColumn("after", (F.col("n") + rest * F.col("before")) / (F.col("total") + smoothing)), "next-words")
-        emptied(spark, grams)
-        gained = following.groupBy("context", "kinds", "total", "followed").agg(F.sum(F.col("n") * F.log(F.col("after") / F.col("before"))).alias("gained"))
-        kept = gained.where(F.col("gained") > gain * F.col("kinds")).select("context", F.col("total").alias("seen"), F.log10(rest / (F.col("total") + smoothing)).alias("unmet"))
-        kept = stored(spark, kept, "contexts")
+        grams = _run_counts(docs, length, BitMap(runs), least, 1 + tokens // GROUP_TOKENS)
+        found = grams.join(runs.select(F.col("gram").alias("shorter"), F.col("chance").alias("before")), "shorter").drop("shorter")
+        found = found.join(runs.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
+        found = found.withColumn("rest", F.col("total") - F.sum("n").over(followers) + smoothing)
+        found = found.withColumn("after", (F.col("n") + F.col("rest") * F.col("before")) / (F.col("total") + smoothing))
+        gained = F.sum(F.col("n") * F.log(F.col("after") / F.col("before")) - gain).over(followers)
+        found = found.withColumn("unmet", F.when(gained > 0, F.log10(F.col("rest") / (F.col("total") + smoothing))))
         # Every word behind a context is first taken as unmet there; a known next word makes up for it.
         chance = F.when(F.col("unmet").isNull(), F.col("before")).otherwise(F.col("after")).alias("chance")
-        found = following.join(kept.select("context", "unmet"), "context", "left").select("gram", "n", chance, (F.log10(F.col("after") / F.col("before")) - F.col("unmet")).alias("weight"))
-        found = stored(spark, found, "chances")
-        emptied(spark, following)
-        parts.append(kept.select(F.col("context").alias("gram"), F.col("seen").alias("n"), F.col("unmet").alias("weight")))
-        parts.append(found.where("weight is not null").select("gram", "n", "weight"))
-        made += [kept, found]
-        runs = found.select("gram", "n", "chance")
-    weights = reduce(DataFrame.union, parts).groupBy("gram").agg(F.max("n").alias("n"), F.sum("weight").alias("weight"))
-    tree.weights = stored(spark, weights, "run-weights")
-    emptied(spark, *made)
-    tree.weighted = BitMap(tree.weights)
-    common = tree.weights.where(F.col("n") >= run_share * tokens).toArrow()
-    keys = common["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    tree.common_runs, tree.common_weights = Keys(keys[order]), common["weight"].to_numpy()[order]
+        found = found.select("gram", "n", chance, (F.log10(F.col("after") / F.col("before")) - F.col("unmet")).alias("weight"), "context", "total", "unmet")
+        found = stored(spark, found if length <= depth else found.where("unmet is not null").drop("chance"), "next-words")
+        kept = found.where("unmet is not null").groupBy(F.col("context").alias("gram")).agg(F.first("total").alias("n"), F.first("unmet").alias("weight"))
+        weights += [found.where("weight is not null").select("gram", "n", "weight"), stored(spark, kept, "contexts")]
+        runs = found
+    weights = reduce(DataFrame.union, weights)
+    tree.weighted = BitMap(weights)
+    often = F.col("n") >= run_share * tokens
+    tree.weights = weights.where(~often)
+    common = weights.where(often).toArrow()
+    keys, back = np.unique(common["gram"].to_numpy().view(np.uint64), return_inverse=True)
+    tree.common_runs, tree.common_weights = Keys(keys), np.bincount(back, common["weight"].to_numpy(), len(keys))
     return tree
 
 
