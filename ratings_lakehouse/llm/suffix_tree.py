@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratings_lakehouse.llm import text as words_of
-from ratings_lakehouse.llm.store import stored
+from ratings_lakehouse.llm.store import emptied, stored
 
 #: Stands for the end of a text in place of a word's hash.
 END = np.uint64(0xE0D)
@@ -72,7 +72,7 @@ class SuffixTree:
     discount: float
     common: Keys
     common_counts: np.ndarray
-    weights: DataFrame | None = None  #: (gram, n, weight) of the less common runs of words that change a probability; weights of one run add up
+    weights: DataFrame | None = None  #: (gram, weight) of the less common runs of words that change a probability; weights of one run add up
     weighted: BitMap | None = None
     common_runs: Keys | None = None
     common_weights: np.ndarray | None = None
@@ -142,7 +142,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _run_counts(docs: DataFrame, length: int, known: BitMap, least: int, groups: int) -> DataFrame:
-    """The runs of `length` tokens that occur `least` times: gram, context (without its last token), shorter (without its first), n.
+    """The runs of `length` tokens that occur `least` times: context (without its last token), shorter (without its first), n.
 
     Only runs whose two shorter ones may be in known count. Most runs of a
     corpus occur once, so they are shuffled as lists sorted by context, which
@@ -180,10 +180,20 @@ def _run_counts(docs: DataFrame, length: int, known: BitMap, least: int, groups:
         flat = [group[c].combine_chunks().flatten().to_numpy() for c in ("context", "shorter", "n")]
         columns = _summed(flat[0].view(np.uint64), flat[1].view(np.uint64), flat[2])
         often = columns[3] >= least
-        return pa.Table.from_batches([_batch("gram context shorter n", *(c[often] for c in columns))])
+        return pa.Table.from_batches([_batch("context shorter n", *(c[often] for c in columns[1:]))])
 
     parts = docs.select("text").mapInArrow(count, "part bigint, context array<bigint>, shorter array<bigint>, n array<bigint>")
-    return parts.groupBy("part").applyInArrow(add_up, "gram bigint, context bigint, shorter bigint, n bigint")
+    return parts.groupBy("part").applyInArrow(add_up, "context bigint, shorter bigint, n bigint")
+
+
+def _gram() -> Column:
+    """The hash of a counted run."""
+
+    @F.arrow_udf("bigint")
+    def of(context: pa.Array, shorter: pa.Array) -> pa.Array:
+        return pa.array(_pair(context.to_numpy().view(np.uint64), shorter.to_numpy().view(np.uint64)).view(np.int64))
+
+    return of("context", "shorter")
 
 
 def _sorted(rows, key: str) -> dict[str, np.ndarray]:
@@ -194,7 +204,7 @@ def _sorted(rows, key: str) -> dict[str, np.ndarray]:
 
 
 def train(
-    spark: SparkSession, docs: DataFrame, *, depth: int = 2, least: int = 2, run_share: float = 1e-6, word_share: float = 5e-7, gain: float = 4.0, smoothing: float = 2.0
+    spark: SparkSession, docs: DataFrame, *, depth: int = 2, least: int = 2, run_share: float = 3e-7, word_share: float = 5e-7, gain: float = 4.0, smoothing: float = 2.0
 ) -> SuffixTree:
     """Learn from the whole texts of docs (text); A-Z count as a-z, null is an empty text.
 
@@ -211,31 +221,35 @@ def train(
     tree = SuffixTree(counts, tokens, distinct, discount, Keys(words["word"]), words["n"], depth=depth)
 
     # chance is that of the last word of a run, given the others.
-    runs = counts.where(F.col("n") >= least).select(F.col("word").alias("gram"), "n", tree.root(F.col("n")).cast("double").alias("chance"))
-    weights = []
+    runs = counts.where(F.col("n") >= least).select(F.col("word").alias("gram"), "n", tree.root(F.col("n")).cast("float").alias("chance"))
+    weights, made = [], []
     followers = Window.partitionBy("context")
     for length in range(2, depth + 2):
-        grams = _run_counts(docs, length, BitMap(runs), least, 1 + tokens // GROUP_TOKENS)
-        found = grams.join(runs.select(F.col("gram").alias("shorter"), F.col("chance").alias("before")), "shorter").drop("shorter")
+        grams = stored(spark, _run_counts(docs, length, BitMap(runs), least, 1 + tokens // GROUP_TOKENS), "word-runs")
+        found = grams.join(runs.select(F.col("gram").alias("shorter"), F.col("chance").alias("before")), "shorter").select("context", _gram().alias("gram"), "n", "before")
         found = found.join(runs.select(F.col("gram").alias("context"), F.col("n").alias("total")), "context")
         found = found.withColumn("rest", F.col("total") - F.sum("n").over(followers) + smoothing)
         found = found.withColumn("after", (F.col("n") + F.col("rest") * F.col("before")) / (F.col("total") + smoothing))
         gained = F.sum(F.col("n") * F.log(F.col("after") / F.col("before")) - gain).over(followers)
         found = found.withColumn("unmet", F.when(gained > 0, F.log10(F.col("rest") / (F.col("total") + smoothing))))
         # Every word behind a context is first taken as unmet there; a known next word makes up for it.
-        chance = F.when(F.col("unmet").isNull(), F.col("before")).otherwise(F.col("after")).alias("chance")
-        found = found.select("gram", "n", chance, (F.log10(F.col("after") / F.col("before")) - F.col("unmet")).alias("weight"), "context", "total", "unmet")
+        chance = F.when(F.col("unmet").isNull(), F.col("before")).otherwise(F.col("after")).cast("float").alias("chance")
+        found = found.select("gram", "n", chance, (F.log10(F.col("after") / F.col("before")) - F.col("unmet")).cast("float").alias("weight"), "context", "total", F.col("unmet").cast("float").alias("unmet"))
         found = stored(spark, found if length <= depth else found.where("unmet is not null").drop("chance"), "next-words")
+        emptied(spark, grams)
         kept = found.where("unmet is not null").groupBy(F.col("context").alias("gram")).agg(F.first("total").alias("n"), F.first("unmet").alias("weight"))
-        weights += [found.where("weight is not null").select("gram", "n", "weight"), stored(spark, kept, "contexts")]
+        kept = stored(spark, kept, "contexts")
+        weights += [found.where("weight is not null").select("gram", "n", "weight"), kept]
+        made += [found, kept]
         runs = found
     weights = reduce(DataFrame.union, weights)
     tree.weighted = BitMap(weights)
     often = F.col("n") >= run_share * tokens
-    tree.weights = weights.where(~often)
     common = weights.where(often).toArrow()
     keys, back = np.unique(common["gram"].to_numpy().view(np.uint64), return_inverse=True)
     tree.common_runs, tree.common_weights = Keys(keys), np.bincount(back, common["weight"].to_numpy(), len(keys))
+    tree.weights = stored(spark, weights.where(~often).select("gram", "weight"), "run-weights")
+    emptied(spark, *made)
     return tree
 
 
