@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,17 @@ from ratings_lakehouse.workspace import new_job_dir
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries that end within the block leave no shuffle files."""
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """df written once as Parquet under the session's shared folder, and read from there.
 
@@ -22,12 +35,8 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     led to them are deleted.
     """
     path = os.path.join(new_job_dir(spark, name), "table")
-    before = spark.conf.get(FREE_SHUFFLES, "false")
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
+    with shuffles_freed(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratings_lakehouse.llm import text as words_of
-from ratings_lakehouse.llm.store import emptied, stored
+from ratings_lakehouse.llm.store import emptied, shuffles_freed, stored
 
 #: Stands for the end of a text in place of a word's hash.
 END = np.uint64(0xE0D)
@@ -56,7 +56,9 @@ class BitMap:
 
     def __init__(self, table: DataFrame):
         bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(gram, 38) & 63 as int))")
-        rows = table.groupBy(F.shiftrightunsigned("gram", 44).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        rows = table.groupBy(F.shiftrightunsigned("gram", 44).alias("at")).agg(F.bit_or(bit).alias("bits"))
+        with shuffles_freed(table.sparkSession):
+            rows = rows.toArrow()
         self.bits = np.zeros(1 << 20, dtype=np.uint64)
         self.bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
 
@@ -253,20 +255,39 @@ def train(
     return tree
 
 
-def _weighed(tree: SuffixTree, tokens: np.ndarray, first: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What the common runs add to each text, and the other runs that may have a weight: how many in each text, and which."""
-    added, rows, others = np.zeros(len(first) - 1), [], []
+def _common_weights(tree: SuffixTree, tokens: np.ndarray, first: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """What the common runs add to each text."""
+    added = np.zeros(len(first) - 1)
     for length in range(1, tree.depth + 2):
-        runs, other = _grams(tokens, length), words_of.in_one_text(first, length)
-        at, key = tree.common_runs.find(runs)
-        fits = other[at]
+        at, key = tree.common_runs.find(_grams(tokens, length))
+        fits = words_of.in_one_text(first, length)[at]
         added += np.bincount(row[at[fits]], tree.common_weights[key[fits]], len(added))
-        other[at] = False
-        other &= tree.weighted.may_have(runs)
-        rows.append(row[: len(runs)][other])
-        others.append(runs[other])
-    rows = np.concatenate(rows)
-    return added, np.bincount(rows, minlength=len(added)), np.concatenate(others)[np.argsort(rows, kind="stable")]
+    return added
+
+
+def _other_weights(spark: SparkSession, docs: DataFrame, tree: SuffixTree) -> DataFrame:
+    """What the less common runs add to all copies of each text: text_id, weight."""
+    local = replace(tree, counts=None, weights=None)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in batches:
+            ids, done = texts["text_id"].to_numpy(), 0
+            for piece in words_of.pieces(texts["text"], words_of.SPACED):
+                tokens, first = _tokens(piece)
+                row = np.repeat(ids[done : done + piece.texts], np.diff(first))
+                done += piece.texts
+                for length in range(1, local.depth + 2):
+                    grams = _grams(tokens, length)
+                    other = words_of.in_one_text(first, length) & local.weighted.may_have(grams)
+                    other[local.common_runs.find(grams)[0]] = False
+                    yield _batch("text_id gram", row[: len(grams)][other], grams[other])
+
+    found = docs.select(_text_id(), "text").mapInArrow(runs, "text_id bigint, gram bigint").join(tree.weights, "gram")
+    return stored(spark, found.groupBy("text_id").agg(F.sum("weight").alias("weight")), "text-weights")
+
+
+def _text_id() -> Column:
+    return F.xxhash64("text").alias("text_id")
 
 
 def scores(spark: SparkSession, docs: DataFrame, tree: SuffixTree, *keep: str) -> DataFrame:
@@ -276,9 +297,10 @@ def scores(spark: SparkSession, docs: DataFrame, tree: SuffixTree, *keep: str) -
     (log10 probability by word frequency alone) and score (by the tree). All
     unseen words count as one word. Null and empty texts are one end.
     """
-    item = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,rare:array<bigint>,runs:array<bigint>>"
-    names = ["n_tokens", "n_known", "base_score", "score", "rare", "runs"]
-    local = replace(tree, counts=None, weights=None)
+    item = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,rare:array<bigint>>"
+    names = ["n_tokens", "n_known", "base_score", "score", "rare"]
+    local = replace(tree, counts=None, weights=None, weighted=None)
+    others = _other_weights(spark, docs, tree)
 
     def lists(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values.view(np.int64)))
@@ -294,24 +316,26 @@ def scores(spark: SparkSession, docs: DataFrame, tree: SuffixTree, *keep: str) -
             count[at] = local.common_counts[key]
             known = count > 0
             total = lambda values: np.bincount(row, np.log10(values) * known, piece.texts)
-            added, n_runs, runs = _weighed(local, tokens, first, row)
+            added = _common_weights(local, tokens, first, row)
             n_known = np.bincount(row, known, piece.texts).astype(np.int64)
-            parts.append((np.diff(first), n_known, total(local.base(count)), total(local.root(np.maximum(count, 1))) + added, np.diff(first) - n_known, tokens[~known], n_runs, runs))
+            parts.append((np.diff(first), n_known, total(local.base(count)), total(local.root(np.maximum(count, 1))) + added, np.diff(first) - n_known, tokens[~known]))
         if not parts:
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
             return pa.array([], pa.struct(list(zip(names, kinds))))
-        *columns, n_rare, rare, n_runs, runs = (np.concatenate(c) for c in zip(*parts))
-        return pa.StructArray.from_arrays([*map(pa.array, columns), lists(n_rare, rare), lists(n_runs, runs)], names)
+        *columns, n_rare, rare = (np.concatenate(c) for c in zip(*parts))
+        return pa.StructArray.from_arrays([*map(pa.array, columns), lists(n_rare, rare)], names)
 
-    marked = docs.select(*keep, F.monotonically_increasing_id().alias("row"), of("text").alias("s")).select(*keep, "row", "s.*")
+    # The given columns stay together in one, so that their names can't clash.
+    marked = docs.select(F.struct(*keep).alias("kept"), _text_id(), F.monotonically_increasing_id().alias("row"), of("text").alias("s")).select("kept", "text_id", "row", "s.*")
     marked = stored(spark, marked, "scored-texts")  # from here on a row keeps its number
     rare = marked.select("row", F.explode("rare").alias("word"))
     n = F.coalesce("n", F.lit(0))
     found = rare.join(tree.counts, "word", "left").groupBy("row").agg(
         F.count_if(n > 0).alias("known"), F.sum(F.log10(tree.base(n))).alias("base"), F.sum(F.log10(tree.root(n))).alias("root"),
     )
-    runs = marked.select("row", F.explode("runs").alias("gram")).join(tree.weights, "gram").groupBy("row").agg(F.sum("weight").alias("weight"))
+    # Equal texts share an id, so what was added up for all of them is dealt out evenly.
+    added = marked.groupBy("text_id").count().join(others, "text_id").select("text_id", (F.col("weight") / F.col("count")).alias("weight"))
     add = lambda column, *more: sum((F.coalesce(m, F.lit(0)) for m in more), F.col(column)).alias(column)
-    return marked.join(found, "row", "left").join(runs, "row", "left").select(
-        *keep, "n_tokens", add("n_known", "known"), add("base_score", "base"), add("score", "root", "weight")
+    return marked.join(found, "row", "left").join(added, "text_id", "left").select(
+        "kept.*", "n_tokens", add("n_known", "known"), add("base_score", "base"), add("score", "root", "weight")
     )
