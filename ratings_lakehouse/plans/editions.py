@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratings_lakehouse.functions import utc_date_of_epoch
-from ratings_lakehouse.operators.aggregate import daily_state, finalize_state, merge_states
+from ratings_lakehouse.functions import to_micro, utc_date_of_epoch
+from ratings_lakehouse.operators.aggregate import finalize_state
 from ratings_lakehouse.operators.enrich import enrich_left_join
 from ratings_lakehouse.operators.validate import keep_valid
 from ratings_lakehouse.plans.catalogue import dropped_catalogues
@@ -43,34 +41,43 @@ def gold_titles_as_rated_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- public release
 
-PERIODS = ("day", "month", "year")
+def _pooled(states: DataFrame, keys: list[str], users: Column) -> DataFrame:
+    """States merged per group, with its title and the different users behind it."""
+    return states.groupBy(*keys).agg(
+        F.sum("ratings_count").alias("ratings_count"), F.sum("rating_micro_sum").alias("rating_micro_sum"),
+        F.min("min_rating").alias("min_rating"), F.max("max_rating").alias("max_rating"),
+        F.max("title").alias("title"), users.alias("users"),
+    )
 
 
 def gold_public_release(silver: DataFrame, min_users: int = 5) -> DataFrame:
     """Metrics per movie and period, each over the ratings of at least min_users users.
 
     Days with fewer users are pooled by month, months that still have fewer by
-    year, and what is left is withheld. Ratings are first summed up per user,
-    so a busy movie's day is counted in parts, and only periods with few users
-    go on to the next step.
+    year, and what is left is withheld. Ratings are dealt out once, by movie
+    and day. From then on a day is one row with its sums, and lists its users
+    only if they are too few, so the days of a movie's year fit into one task.
     """
-    movie = ["movie_id", "title"]
-    left = silver.where(F.col("movie_id").isNotNull() & F.col("rating_date").isNotNull())
-    left = daily_state(left.withColumnRenamed("rating_date", "period_start"), [*movie, "period_start", "user_id"])
-    released = []
-    for period in PERIODS:
-        keys = [*movie, "period_start"]
-        if period != "day":
-            left = merge_states(left.withColumn("period_start", F.trunc("period_start", period)), [*keys, "user_id"])
-        users = left.groupBy("movie_id", "period_start").agg(F.count("user_id").alias("users"))
-        few = users.where(F.col("users") < min_users).select("movie_id", "period_start")
-        enough = users.where(F.col("users") >= min_users).select("movie_id", "period_start")
-        pooled = merge_states(left, keys).join(enough, ["movie_id", "period_start"], "left_semi")
-        released.append(finalize_state(pooled, keys).withColumn("period", F.lit(period)))
-        left = left.join(few, ["movie_id", "period_start"], "left_semi")
-    return reduce(DataFrame.union, released).select(
-        "movie_id", "period", "period_start", "title", "ratings_count", "avg_rating", "min_rating", "max_rating"
+    dated = silver.where(F.col("movie_id").isNotNull() & F.col("rating_date").isNotNull())
+    ratings = dated.select("movie_id", F.col("rating_date").alias("period_start"), "title", "user_id", "rating").repartition("movie_id", "period_start")
+    single = ratings.select(
+        "movie_id", "period_start", "title", "user_id", F.lit(1).alias("ratings_count"), to_micro("rating").alias("rating_micro_sum"),
+        F.col("rating").alias("min_rating"), F.col("rating").alias("max_rating"),
     )
+    enough = F.size("users") >= min_users
+    days = _pooled(single, ["movie_id", "period_start"], F.collect_set("user_id"))
+    pools = days.select(
+        "*", F.lit("day").alias("period"), F.trunc("period_start", "year").alias("year"), enough.alias("released")
+    ).withColumn("users", F.when(~F.col("released"), F.col("users"))).repartition("movie_id", "year")
+    for period in ("month", "year"):
+        # Released rows pass through as groups of their own.
+        pools = pools.withColumns({
+            "period": F.when(F.col("released"), F.col("period")).otherwise(F.lit(period)),
+            "period_start": F.when(F.col("released"), F.col("period_start")).otherwise(F.trunc("period_start", period)),
+        })
+        pools = _pooled(pools, ["movie_id", "year", "released", "period", "period_start"], F.array_distinct(F.flatten(F.collect_list("users"))))
+        pools = pools.withColumn("released", F.col("released") | enough)
+    return finalize_state(pools.where("released"), ["movie_id", "period", "period_start", "title"])
 
 
 def gold_public_release_job(spark: SparkSession, folder: str) -> DataFrame:

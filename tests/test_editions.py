@@ -57,3 +57,18 @@ def test_public_release_for_single_users_keeps_every_day(spark, data_dir):
     known = silver.where("movie_id is not null and rating_date is not null")
     by_day = {r.period: r.n for r in got}["day"]
     assert known.where("user_id is not null").count() <= by_day <= known.count()
+
+
+def test_public_release_reads_each_rating_once(spark):
+    # Made-up ratings: ten users on one day, three on another, three in another month.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(1, u, 4.0, "A", dt.date(2024, *day)) for n, day in ((10, (5, 1)), (3, (5, 2)), (3, (6, 1))) for u in range(n)]
+    silver = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "movie_id long, user_id long, rating double, title string, rating_date date")
+    got = {(r.period, r.period_start): r.ratings_count for r in editions.gold_public_release(silver, min_users=3).collect()}
+    assert got == {("day", dt.date(2024, 5, 1)): 10, ("day", dt.date(2024, 5, 2)): 3, ("day", dt.date(2024, 6, 1)): 3}
+    assert read.value == len(rows)
