@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratings_lakehouse.functions import to_micro, utc_date_of_epoch
-from ratings_lakehouse.operators.aggregate import finalize_state
+from ratings_lakehouse.operators.aggregate import GOLD_KEYS, daily_state, finalize_state, merge_states
 from ratings_lakehouse.operators.enrich import enrich_left_join
 from ratings_lakehouse.operators.validate import keep_valid
 from ratings_lakehouse.plans.catalogue import dropped_catalogues
-from ratings_lakehouse.plans.layers import LAYERS_CTE_SQL, gold_daily_metrics, layers_from_folder
+from ratings_lakehouse.plans.layers import LAYERS_CTE_SQL, layers_from_folder
 from ratings_lakehouse.sources import tables
 
 # ---------------------------------------------------------------- titles as rated
@@ -20,17 +20,29 @@ def gold_titles_as_rated(bronze_ratings: DataFrame, bronze_movies: DataFrame, dr
 
     drops (movie_id, title, dropped_at, path) are catalogues that replaced the
     titles of bronze_movies from dropped_at on; of several at one time the last
-    path holds. A movie brings its few changes along in the usual join with
-    the catalogue, newest first, so ratings are neither multiplied nor sorted.
-    Ratings without a time take the title of bronze_movies.
+    path holds. A rating is only compared with the drops of its own day. The
+    day's ratings are then summed up between them, and each sum takes the last
+    title before it in one pass over its movie's days and drops. Ratings
+    without a time take the title of bronze_movies.
     """
-    change = F.struct("dropped_at", "path", "title")
-    changes = drops.groupBy("movie_id").agg(F.sort_array(F.collect_list(change), asc=False).alias("changes"))
-    titles = bronze_movies.select("movie_id", "title").join(changes, "movie_id", "full")
-    rated = enrich_left_join(keep_valid(bronze_ratings), titles, ["movie_id"], ["title", "changes"])
-    latest = F.get(F.filter("changes", lambda c: c["dropped_at"] <= F.col("rated_at")), F.lit(0))
-    title = F.when(latest.isNotNull(), latest["title"]).otherwise(F.col("title"))
-    return gold_daily_metrics(rated.select("movie_id", "rating", title.alias("title"), utc_date_of_epoch("rating_ts").alias("rating_date")))
+    listed = drops.where(F.col("movie_id").isNotNull() & F.col("dropped_at").isNotNull())
+    changes = listed.groupBy("movie_id", "dropped_at").agg(F.max(F.struct("path", "title")).alias("change"))
+    day = F.floor(F.unix_seconds("dropped_at") / 86400).alias("day")
+    of_day = changes.groupBy("movie_id", day).agg(F.collect_list("dropped_at").alias("times"))
+    valid = keep_valid(bronze_ratings).select("movie_id", utc_date_of_epoch("rating_ts").alias("rating_date"), "rating", "rated_at")
+    valid = valid.withColumn("day", F.unix_date("rating_date").cast("long"))
+    rated = enrich_left_join(valid, of_day, ["movie_id", "day"], ["times"])
+    midnight = F.timestamp_seconds(F.col("day") * 86400)
+    since = F.array_max(F.filter("times", lambda t: t <= F.col("rated_at")))
+    since = F.when(F.col("rated_at").isNotNull(), F.coalesce(since, midnight))
+    parts = daily_state(rated.withColumn("since", since), ["movie_id", "rating_date", "since"])
+
+    marks = changes.select("movie_id", F.col("dropped_at").alias("since"), "change")
+    so_far = Window.partitionBy("movie_id").orderBy(F.col("since").asc_nulls_first(), F.col("ratings_count").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = parts.unionByName(marks, allowMissingColumns=True).withColumn("change", F.last("change", ignorenulls=True).over(so_far))
+    titled = enrich_left_join(placed.where(F.col("ratings_count").isNotNull()), bronze_movies, ["movie_id"], ["title"])
+    title = F.when(F.col("change").isNotNull(), F.col("change.title")).otherwise(F.col("title"))
+    return finalize_state(merge_states(titled.withColumn("title", title)), GOLD_KEYS)
 
 
 def gold_titles_as_rated_job(spark: SparkSession, folder: str) -> DataFrame:
