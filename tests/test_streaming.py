@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ratings_lakehouse.plans import incremental
 from ratings_lakehouse.sources import tables
 from ratings_lakehouse.streaming import jobs
 from tests.oracle import assert_same_rows
@@ -115,3 +116,33 @@ def test_dedup_survives_restart(spark, data_dir, scratch_dir):
     folder = f"{data_dir}/sf0.001"
     got = jobs.read_replaced(spark, root, "lines", [*jobs.RAW_KEYS, "source_file", "landed_at"])
     assert_same_rows(got, folder, jobs.STREAMING_DEDUP_LINES_SQL)
+
+
+def test_state_stays_on_disk_in_shares_of_bounded_size(spark, data_dir, scratch_dir):
+    landing, _ = _landing(spark, data_dir, scratch_dir)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    jobs.run_to_end(jobs.start_hourly_counts(spark, jobs.landed_stream(spark, landing), os.path.join(scratch_dir, "hourly"), 3))
+    state = os.path.join(scratch_dir, "hourly", "_checkpoints", "hourly", "state", "0")
+    assert {"0", "1", "2"} <= set(os.listdir(state)) and any(f.endswith(".zip") for f in os.listdir(os.path.join(state, "0")))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+    slots = jobs.default_state_partitions(spark)
+    assert jobs.default_state_partitions(spark, 1000 * jobs.STATE_ROWS * slots) == 1000 * slots
+
+
+def test_first_batch_stopped_before_its_copy_is_repeated_with_its_state(spark, data_dir, scratch_dir, monkeypatch):
+    landing, _ = _landing(spark, data_dir, scratch_dir)
+    root, write = os.path.join(scratch_dir, "stopped"), incremental.overwrite_parquet
+    start = lambda: jobs.start_dedup(spark, jobs.landed_stream(spark, landing, "*.parquet", max_files=3), root)
+
+    def stopping(df, path, *more):
+        write(df, path, *more)
+        if path.endswith(".complete"):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(incremental, "overwrite_parquet", stopping)
+    with pytest.raises(Exception):
+        jobs.run_to_end(start())
+    monkeypatch.undo()
+    jobs.run_to_end(start())
+    got = jobs.read_replaced(spark, root, "lines", [*jobs.RAW_KEYS, "source_file", "landed_at"])
+    assert_same_rows(got, f"{data_dir}/sf0.001", jobs.STREAMING_DEDUP_LINES_SQL)
