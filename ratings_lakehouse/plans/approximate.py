@@ -1,8 +1,10 @@
 """Cheap estimates for questions whose exact answer costs a distinct shuffle.
 
 * distinct users per day and movie, and per month: HyperLogLog++ sketches
-  (``approx_count_distinct``), which merge map-side, so the hot movie sends
-  one fixed-size sketch per task instead of every user id;
+  (``approx_count_distinct``), so the hot movie takes one fixed-size sketch
+  instead of a set of user ids. Per month they merge map-side. A movie has few
+  ratings a day, so there a sketch is larger than the ids it would replace in
+  the shuffle, and ratings are dealt out by group before they are sketched;
 * median and 90th percentile per movie: Greenwald-Khanna quantile summaries
   (``percentile_approx``), also mergeable and bounded in size per group;
 * heavy hitters per month: count per (month, movie) combined map-side, then a
@@ -19,17 +21,22 @@ from pyspark.sql import functions as F
 from ratings_lakehouse.functions import month_start
 from ratings_lakehouse.operators.aggregate import GOLD_KEYS
 from ratings_lakehouse.plans.layers import layers_from_folder
+from ratings_lakehouse.sources import tables
+from ratings_lakehouse.workspace import row_shares
 
 DEFAULT_SAMPLE_SEED = 20240101
 
 
-def approx_distinct_users_daily(silver: DataFrame, rsd: float = 0.05) -> DataFrame:
+def approx_distinct_users_daily(silver: DataFrame, rsd: float = 0.05, shares: int | None = None) -> DataFrame:
     """Per gold group: exact rows and an estimate of distinct non-NULL users.
 
     The estimate is capped by the group's non-NULL user count, so it never
-    exceeds ratings_count, and a group without users gives 0.
+    exceeds ratings_count, and a group without users gives 0. The groups are
+    dealt into ``shares`` tasks, each of which holds the sketches of its groups.
     """
-    per = silver.groupBy(*GOLD_KEYS).agg(
+    keyed = silver.select(*GOLD_KEYS, "user_id")
+    dealt = keyed.repartition(shares, *GOLD_KEYS) if shares else keyed.repartition(*GOLD_KEYS)
+    per = dealt.groupBy(*GOLD_KEYS).agg(
         F.count(F.lit(1)).alias("ratings_count"),
         F.count("user_id").alias("_users_present"),
         F.approx_count_distinct("user_id", rsd).alias("_approx"),
@@ -98,7 +105,8 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_users_daily_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_users_daily(_silver(spark, folder))
+    shares = row_shares(spark, tables.rating_lines(spark, folder).count())
+    return approx_distinct_users_daily(_silver(spark, folder), shares=shares)
 
 
 def approx_monthly_active_users_job(spark: SparkSession, folder: str) -> DataFrame:

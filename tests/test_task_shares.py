@@ -3,7 +3,7 @@
 import pytest
 
 from ratings_lakehouse import workspace
-from ratings_lakehouse.plans import profiles
+from ratings_lakehouse.plans import approximate, profiles
 
 
 @pytest.fixture()
@@ -20,3 +20,11 @@ def test_null_profile_cuts_scans_and_shuffles(spark, lines, monkeypatch):
     got = {tuple(row) for row in profiles.column_null_profile({"lines": lines}).collect()}
     assert got == {("lines", "userId", 500, 0, 0, 500), ("lines", "rating", 500, 400, 100, 1)}
     assert seen == [["50", "16m"]] and settings() == before
+
+
+def test_daily_users_are_sketched_in_shares_by_group(spark, lines):
+    silver = lines.selectExpr("date_add('2024-01-01', cast(userId as int) % 2) as rating_date", "cast(userId as long) % 100 as movie_id", "substr(userId, 1, 0) as title", "cast(userId as long) as user_id")
+    daily = approximate.approx_distinct_users_daily(silver, shares=workspace.row_shares(spark, 500))
+    assert daily.rdd.getNumPartitions() == 50
+    rows = daily.collect()
+    assert len(rows) == 100 and all(row.ratings_count == 5 and row.approx_users in (4, 5) for row in rows)
