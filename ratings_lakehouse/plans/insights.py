@@ -24,6 +24,8 @@ from ratings_lakehouse.functions import (
 )
 from ratings_lakehouse.operators.aggregate import GOLD_COLUMNS, rating_summary
 from ratings_lakehouse.plans.layers import LAYERS_CTE_SQL, layers_from_folder
+from ratings_lakehouse.sources import tables
+from ratings_lakehouse.workspace import row_shares
 
 GOLD_VIEW = "gold_movie_daily_metrics"
 DEFAULT_TREND_DATE = dt.date(2024, 12, 31)
@@ -283,20 +285,25 @@ def trending_movies(silver: DataFrame, as_of_date: dt.date = DEFAULT_TREND_DATE)
     return per.select("movie_id", "title", "recent_ratings", "baseline_ratings", ratio.alias("trend_ratio"))
 
 
-def genre_daily_metrics(silver: DataFrame) -> DataFrame:
+def genre_daily_metrics(silver: DataFrame, shares: int | None = None) -> DataFrame:
     """Per day and genre: ratings (once per genre of the movie), movies, average.
 
     Ratings are first reduced to one row per (day, movie); only those rows are
-    exploded into genres, so the explode never multiplies raw ratings.
+    exploded into genres, so the explode never multiplies raw ratings. They are
+    dealt by day and movie into ``shares`` tasks. A movie's day is then in one
+    task, which counts it once per genre, and only sums per day and genre are
+    shuffled again.
     """
-    per_movie_day = silver.where(F.col("genres").isNotNull()).groupBy(
-        "rating_date", "movie_id", "genres"
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum(to_micro("rating")).alias("s"))
+    days = ["rating_date", "movie_id"]
+    rated = silver.where(F.col("genres").isNotNull()).select(*days, "genres", "rating")
+    dealt = rated.repartition(shares, *days) if shares else rated.repartition(*days)
+    per_movie_day = dealt.groupBy(*days, "genres").agg(F.count(F.lit(1)).alias("n"), F.sum(to_micro("rating")).alias("s"))
     pieces = F.array_distinct(F.filter(F.split("genres", r"\|"), lambda x: x != ""))
     exploded = per_movie_day.select("rating_date", "movie_id", "n", "s", F.explode(pieces).alias("genre"))
-    per_genre = exploded.groupBy("rating_date", "genre").agg(
+    once = exploded.groupBy(*days, "genre").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    per_genre = once.groupBy("rating_date", "genre").agg(
         F.sum("n").cast("long").alias("ratings_count"),
-        F.count_distinct("movie_id").alias("movies"),
+        F.count("movie_id").alias("movies"),
         F.sum("s").alias("_s"),
     )
     return per_genre.select(
@@ -391,7 +398,8 @@ def trending_movies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_daily_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
-    return genre_daily_metrics(_silver(spark, folder))
+    shares = row_shares(spark, tables.rating_lines(spark, folder).count())
+    return genre_daily_metrics(_silver(spark, folder), shares)
 
 
 def weekday_hour_profile_job(spark: SparkSession, folder: str) -> DataFrame:

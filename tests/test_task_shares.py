@@ -3,7 +3,7 @@
 import pytest
 
 from ratings_lakehouse import workspace
-from ratings_lakehouse.plans import approximate, profiles
+from ratings_lakehouse.plans import approximate, insights, profiles
 
 
 @pytest.fixture()
@@ -28,3 +28,15 @@ def test_daily_users_are_sketched_in_shares_by_group(spark, lines):
     assert daily.rdd.getNumPartitions() == 50
     rows = daily.collect()
     assert len(rows) == 100 and all(row.ratings_count == 5 and row.approx_users in (4, 5) for row in rows)
+
+
+def test_genres_are_counted_in_shares_by_day_and_movie(spark, lines, capsys):
+    # Movie 1 comes with two genre lists and one row has no movie: made up, to tell movies from rows.
+    rows = [(None, 1, "Drama|War", 4.0), (None, 1, "Drama", 3.0), (None, 2, "Drama", 2.0), (None, None, "Drama", 1.0)]
+    silver = spark.createDataFrame(rows, "rating_date date, movie_id long, genres string, rating double")
+    daily = insights.genre_daily_metrics(silver, workspace.row_shares(spark, 500))
+    assert {tuple(row)[1:] for row in daily.collect()} == {("Drama", 4, 2, 2.5), ("War", 1, 1, 4.0)}
+    capsys.readouterr()
+    daily.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[-1]
+    assert "50), REPARTITION_BY_NUM" in plan and plan.count("Exchange hashpartitioning") == 2
