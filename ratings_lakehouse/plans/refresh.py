@@ -116,6 +116,11 @@ def read_published(spark: SparkSession, root: str, layer: str) -> DataFrame:
     return read_parquet(spark, published_path(root, layer), LAYER_SCHEMAS[layer])
 
 
+def _bucketed(table: DataFrame) -> DataFrame:
+    """The table with the bucket of each row's user."""
+    return table.withColumn(USER_BUCKET, F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int"))
+
+
 def _note(spark: SparkSession, staging: str, name: str, made_from: str | None) -> None:
     """Record that a staged table is complete and what it was made from; None takes that back."""
     row = spark.createDataFrame([(name, made_from, time.time_ns())], PROGRESS_SCHEMA)
@@ -153,8 +158,7 @@ def publish_staged(spark: SparkSession, staging: str, root: str, by_user: bool =
     for name, path in [*targets, ("rejected_ratings", os.path.join(root, QUARANTINE_FOLDER))]:
         table = spark.read.parquet(os.path.join(staging, name))
         if by_user and "user_id" in table.columns:
-            bucketed = table.withColumn(USER_BUCKET, F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int"))
-            overwrite_parquet(bucketed.hint("rebalance", USER_BUCKET), path, [USER_BUCKET])
+            overwrite_parquet(_bucketed(table).hint("rebalance", USER_BUCKET), path, [USER_BUCKET])
         else:
             overwrite_parquet(table, path)
         if stop_at == f"publish:{name}":
@@ -180,12 +184,16 @@ def full_refresh(
     ratings_path: str | None = None,
     movies_path: str | None = None,
     by_user: bool = False,
+    new_root: bool = False,
 ) -> RefreshOutcome:
     """Refresh the published layers under ``root`` from raw rating and movie lines.
 
     The run's audit row takes its trigger from the row of ``triggers`` with this
     run_id, if there is one, and its input locations from ``ratings_path`` and
     ``movies_path``. ``by_user`` publishes tables with users in buckets of users.
+    ``new_root`` is for a root of this run alone, which nobody reads before the
+    outcome is known: the tables are written once, where they are published, and
+    are left there if the gate fails.
     ``stop_at`` names a point at which to stop, for restart testing: a layer
     name (after its staged write), ``during:<layer>``, or ``publish:<layer>``.
     """
@@ -193,8 +201,18 @@ def full_refresh(
     staging = os.path.join(root, "_staging", run_key(params, run_id))
 
     def staged(name: str) -> str:
+        if new_root:
+            return os.path.join(root, QUARANTINE_FOLDER) if name == "rejected_ratings" else published_path(root, name)
         return os.path.join(staging, name)
 
+    def write(df: DataFrame, folder: str) -> None:
+        if not (new_root and by_user and "user_id" in df.columns):
+            overwrite_parquet(df, staged(folder))
+            return
+        # Later tables read bronze by buckets, so few of these are in each of their tasks.
+        rows = _bucketed(df)
+        overwrite_parquet(rows.hint("rebalance", USER_BUCKET) if folder == "bronze_ratings" else rows, staged(folder), [USER_BUCKET])
+
     _note(spark, staging, "run", run_id)
     done = _staged_inputs(spark, staging)
 
@@ -205,7 +223,7 @@ def full_refresh(
             # A write cut short: some files land, but nothing says that they are complete.
             df.limit(1).write.mode("overwrite").parquet(staged(folder))
             raise RefreshStopped(f"stopped while writing {name}")
-        overwrite_parquet(df, staged(folder))
+        write(df, folder)
         _note(spark, staging, folder, made_from())
         if stop_at == name:
             raise RefreshStopped(f"stopped after writing {name}")
@@ -248,7 +266,7 @@ def full_refresh(
 
     # 5. measure the staged tables and evaluate the gate
     tables = {layer: stored(layer) for layer in LAYER_ORDER}
-    produced = {layer: spark.read.parquet(staged(layer)) for layer in LAYER_ORDER}
+    produced = {layer: spark.read.parquet(staged(layer)).drop(USER_BUCKET) for layer in LAYER_ORDER}
     require_conformance(produced)
     metrics_df = run_metrics(
         rating_lines, movie_lines, tables["bronze_ratings"], tables["bronze_movies"],
@@ -265,7 +283,7 @@ def full_refresh(
     passed = all(r.passed for r in report)
 
     # 6. publish all four from this staging folder, only on a pass
-    if passed:
+    if passed and not new_root:
         publish_staged(spark, staging, root, by_user, stop_at)
 
     # 7. one audit row per run_id

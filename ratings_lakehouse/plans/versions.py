@@ -66,7 +66,7 @@ def refresh_version(
 ) -> int | None:
     """Refresh from raw lines and publish the result as the next version; None when the gate fails."""
     folder = os.path.join(root, "runs", uuid.uuid4().hex)
-    if not full_refresh(spark, rating_lines, movie_lines, folder, params).passed:
+    if not full_refresh(spark, rating_lines, movie_lines, folder, params, new_root=True).passed:
         return None
     return publish_version(spark, root, {layer: published_path(folder, layer) for layer in LAYER_ORDER})
 

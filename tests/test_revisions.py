@@ -1,6 +1,7 @@
 """Changes to published tables: backfills, change feed, versions, catalogue history and corrections."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +91,12 @@ def test_backtest_recommends_the_most_rated_new_movies(spark):
     got = models.recommendation_backtest(current).orderBy("rank").collect()
     assert [(r.user_id, r.rank, r.movie_id, r.hit) for r in got] == [
         (1, i, m, m == 2) for i, m in enumerate([2, 4, 5, 6, 7, 8, 9, 10, 11, 12], start=1)]
+
+
+def test_tables_of_a_version_are_written_once(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/sf0.001"
+    fine = tables.rating_lines(spark, folder).where("try_cast(rating as double) between 0.5 and 5.0")
+    versions.refresh_version(spark, fine, tables.movie_lines(spark, folder), scratch_dir, refresh.RunParameters())
+    [run] = os.listdir(os.path.join(scratch_dir, "runs"))
+    [staged] = os.listdir(os.path.join(scratch_dir, "runs", run, "_staging"))
+    assert os.listdir(os.path.join(scratch_dir, "runs", run, "_staging", staged)) == ["progress"]
