@@ -27,7 +27,6 @@ from ratings_lakehouse.plans.refresh import (
     USER_BUCKETS,
     discard_staged,
     full_refresh,
-    publish_staged,
     published_path,
     staged_runs,
 )
@@ -78,8 +77,9 @@ def _stage(spark: SparkSession, root: str, work: str, gone: DataFrame) -> None:
 
     keys = spark.read.parquet(os.path.join(work, "keys"))
     silver, gold = spark.read.parquet(_path(root, SILVER)), spark.read.schema(LAYER_SCHEMAS[GOLD]).parquet(_path(root, GOLD))
-    left = silver.join(gone, "user_id", "left_anti").select(*GOLD_KEYS, "rating")
-    fresh = layer_ops.gold_daily_metrics(left.join(keys, _same_keys(left, keys), "left_semi"))
+    # The groups are few and their size is known, so silver is cut to them before anything else.
+    touched = silver.join(keys, _same_keys(silver, keys), "left_semi")
+    fresh = layer_ops.gold_daily_metrics(touched.join(gone, "user_id", "left_anti").select(*GOLD_KEYS, "rating"))
     overwrite_parquet(fresh, os.path.join(work, "fresh"))
     fresh = spark.read.schema(LAYER_SCHEMAS[GOLD]).parquet(os.path.join(work, "fresh"))
     overwrite_parquet(gold.join(keys, _same_keys(gold, keys), "left_anti").select(*GOLD_COLUMNS).unionByName(fresh.select(*GOLD_COLUMNS)), os.path.join(work, GOLD))
@@ -144,9 +144,8 @@ def most_active_user(bronze_ratings: DataFrame) -> int | None:
 def user_erasure_job(spark: SparkSession, folder: str) -> DataFrame:
     """All tables published from the folder's lines, then freed of their most active user."""
     root = new_job_dir(spark, "user_erasure")
-    outcome = full_refresh(spark, tables.rating_lines(spark, folder), tables.movie_lines(spark, folder), root, by_user=True)
-    if not outcome.passed:  # lines that fail the gate are published here all the same
-        publish_staged(spark, outcome.staging, root, by_user=True)
+    # Lines that fail the gate are published here all the same: tables of a new root stay in their place.
+    full_refresh(spark, tables.rating_lines(spark, folder), tables.movie_lines(spark, folder), root, by_user=True, new_root=True)
     user = most_active_user(spark.read.parquet(published_path(root, "bronze_ratings")))
     return erase_users(spark, root, [] if user is None else [user])
 

@@ -66,3 +66,17 @@ def test_stopped_erasure_is_finished_under_its_name(spark, data_dir, scratch_dir
     erasure.erase_users(spark, scratch_dir, [user], "request-1")
     assert silver.count() == rows > 0
     assert silver.where(F.col("user_id") == user).isEmpty()
+
+
+def test_users_leave_tables_that_were_written_once(spark, data_dir, scratch_dir):
+    lines, movies = tables.rating_lines(spark, f"{data_dir}/sf0.001"), tables.movie_lines(spark, f"{data_dir}/sf0.001")
+    outcome = refresh.full_refresh(spark, lines, movies, scratch_dir, by_user=True, new_root=True)
+    assert os.listdir(outcome.staging) == ["progress"]
+    bronze = layers.bronze_ratings(lines, RunParameters().run_ts)
+    user = erasure.most_active_user(bronze)
+    erasure.erase_users(spark, scratch_dir, [user])
+    kept = bronze.where(~F.col("user_id").eqNullSafe(user))
+    silver = layers.silver_enriched(kept, layers.bronze_movies(movies, RunParameters().run_ts))
+    for name, rows in {"bronze_ratings": kept, "silver_ratings_enriched": silver, "gold_movie_daily_metrics": layers.gold_daily_metrics(silver)}.items():
+        stored = refresh.read_published(spark, scratch_dir, name)
+        assert stored.exceptAll(rows).isEmpty() and rows.exceptAll(stored).isEmpty(), name
