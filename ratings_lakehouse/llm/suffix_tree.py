@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,11 @@ from ratings_lakehouse.llm.store import emptied, shuffles_freed, stored
 #: Stands for the end of a text in place of a word's hash.
 END = np.uint64(0xE0D)
 #: Runs that a task holds before it adds up equal ones and passes them on.
-HELD = 4_000_000
+HELD = 1_000_000
 #: Tokens of the corpus for each group in which the runs of all tasks are added up.
 GROUP_TOKENS = 2_000_000
+#: The less common runs of all texts are looked up in so many turns, each of which frees its shuffle files.
+TURNS = 2
 
 
 class Keys:
@@ -112,13 +114,17 @@ def _grams(tokens: np.ndarray, length: int) -> np.ndarray:
 
 
 def _summed(context: np.ndarray, shorter: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Equal runs added up: their hashes in ascending order, and the columns."""
+    """Equal runs added up: their hashes in ascending order, and the columns. A single n counts for every run."""
     grams = _pair(context, shorter)
     order = np.argsort(grams)
     grams = grams[order]
     first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
-    total = np.add.reduceat(n[order], first) if len(first) else n
-    return grams[first], context[order[first]], shorter[order[first]], total
+    if len(n) != len(grams):
+        total = np.diff(first, append=len(grams)).astype(n.dtype) * n
+    else:
+        total = np.add.reduceat(n[order], first) if len(first) else n
+    grams, order = grams[first], order[first]
+    return grams, context[order], shorter[order], total
 
 
 def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
@@ -152,14 +158,23 @@ def _run_counts(docs: DataFrame, length: int, known: BitMap, least: int, groups:
     even groups, and a task sends a run that it has often only once.
     """
 
-    def lists(context: list[np.ndarray], shorter: list[np.ndarray]) -> pa.RecordBatch:
-        context, shorter = np.concatenate(context), np.concatenate(shorter)
-        grams, context, shorter, n = _summed(context, shorter, np.ones(len(context), np.int64))
-        group = (grams % np.uint64(groups)).astype(np.int64)
-        order = np.lexsort((context, group))
+    def lists(held: tuple[list[np.ndarray], list[np.ndarray]]) -> pa.RecordBatch:
+        """What was held, which is given up at once: beside these runs there is room for few copies of them."""
+        whole = []
+        for parts in held:
+            whole.append(np.concatenate(parts))
+            parts.clear()
+        grams, *summed = _summed(whole.pop(0), whole.pop(), np.ones(1, np.int32))
+        group = (grams % np.uint64(groups)).astype(np.int32)
+        del grams
+        order = np.lexsort((summed[0], group))
         sizes = np.bincount(group, minlength=groups)
+        del group
         ends = pa.array(np.append(0, np.cumsum(sizes[sizes > 0])), pa.int32())
-        columns = [pa.ListArray.from_arrays(ends, pa.array(c[order].view(np.int64))) for c in (context, shorter, n)]
+        columns = []
+        while summed:
+            column = summed.pop(0)[order]
+            columns.append(pa.ListArray.from_arrays(ends, pa.array(column if column.dtype == np.int32 else column.view(np.int64))))
         return pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(sizes)), *columns], ["part", "context", "shorter", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,18 +188,17 @@ def _run_counts(docs: DataFrame, length: int, known: BitMap, least: int, groups:
                 held[0].append(runs[use])
                 held[1].append(runs[use + 1])
                 if sum(map(len, held[0])) > HELD:
-                    yield lists(*held)
-                    held = [], []
+                    yield lists(held)
         if held[0]:
-            yield lists(*held)
+            yield lists(held)
 
     def add_up(group: pa.Table) -> pa.Table:
         flat = [group[c].combine_chunks().flatten().to_numpy() for c in ("context", "shorter", "n")]
-        columns = _summed(flat[0].view(np.uint64), flat[1].view(np.uint64), flat[2])
+        columns = _summed(flat[0].view(np.uint64), flat[1].view(np.uint64), flat[2].astype(np.int64))
         often = columns[3] >= least
         return pa.Table.from_batches([_batch("context shorter n", *(c[often] for c in columns[1:]))])
 
-    parts = docs.select("text").mapInArrow(count, "part bigint, context array<bigint>, shorter array<bigint>, n array<bigint>")
+    parts = docs.select("text").mapInArrow(count, "part bigint, context array<bigint>, shorter array<bigint>, n array<int>")
     return parts.groupBy("part").applyInArrow(add_up, "context bigint, shorter bigint, n bigint")
 
 
@@ -269,7 +283,7 @@ def _other_weights(spark: SparkSession, docs: DataFrame, tree: SuffixTree) -> Da
     """What the less common runs add to all copies of each text: text_id, weight."""
     local = replace(tree, counts=None, weights=None)
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         for texts in batches:
             ids, done = texts["text_id"].to_numpy(), 0
             for piece in words_of.pieces(texts["text"], words_of.SPACED):
@@ -279,11 +293,15 @@ def _other_weights(spark: SparkSession, docs: DataFrame, tree: SuffixTree) -> Da
                 for length in range(1, local.depth + 2):
                     grams = _grams(tokens, length)
                     other = words_of.in_one_text(first, length) & local.weighted.may_have(grams)
+                    other &= grams % np.uint64(TURNS) == turn
                     other[local.common_runs.find(grams)[0]] = False
                     yield _batch("text_id gram", row[: len(grams)][other], grams[other])
 
-    found = docs.select(_text_id(), "text").mapInArrow(runs, "text_id bigint, gram bigint").join(tree.weights, "gram")
-    return stored(spark, found.groupBy("text_id").agg(F.sum("weight").alias("weight")), "text-weights")
+    summed, turns = F.sum("weight").alias("weight"), []
+    for turn in range(TURNS):
+        found = docs.select(_text_id(), "text").mapInArrow(partial(runs, turn=turn), "text_id bigint, gram bigint").join(tree.weights, "gram")
+        turns.append(stored(spark, found.groupBy("text_id").agg(summed), "text-weights"))
+    return reduce(DataFrame.union, turns).groupBy("text_id").agg(summed)
 
 
 def _text_id() -> Column:

@@ -230,3 +230,9 @@ def test_empty_tables(spark, docs, scratch_dir):
     assert mixing.mixed(spark, none).isEmpty() and sharding.sharded(spark, none).isEmpty()
     assert suffix_tree.scores(spark, docs, suffix_tree.train(spark, none), "doc_id").count() == docs.count()
     assert personal_data.find_spans(spark, none).isEmpty()
+
+
+def test_equal_runs_are_counted_without_a_count_for_each():
+    context, shorter = np.array([7, 5, 7], np.uint64), np.array([1, 2, 1], np.uint64)
+    _, contexts, _, n = suffix_tree._summed(context, shorter, np.ones(1, np.int32))
+    assert dict(zip(contexts.tolist(), n.tolist())) == {7: 2, 5: 1} and n.dtype == np.int32
